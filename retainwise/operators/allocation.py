@@ -10,7 +10,7 @@ and the cut are exact and independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainwise.config import NO_OFFER, DecisionParams
@@ -106,7 +106,9 @@ def budget_curve(alloc: DataFrame, keep_rank: bool = False) -> DataFrame:
     )
 
 
-CURVE_DISPLAY_ORDER = (F.col("ev_per_cost").desc_nulls_first(), F.col("net_ev").desc_nulls_last())
+def curve_display_order() -> list[Column]:
+    """The curve's display order: ratio descending with NULL ratios first, then value."""
+    return [F.col("ev_per_cost").desc_nulls_first(), F.col("net_ev").desc_nulls_last()]
 
 
 def budget_landscape(ev: DataFrame, budget: float, n_rows: int | None = None) -> DataFrame:

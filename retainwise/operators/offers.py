@@ -14,8 +14,15 @@ from retainwise.config import NO_OFFER, DecisionParams, Offer
 from retainwise.functions.expressions import clamp01
 from retainwise.operators.features import KEY
 
-VALUE = F.coalesce(F.col("expected_order_value_at_anchor"), F.lit(0.0))
-FREIGHT = F.coalesce(F.col("avg_freight"), F.lit(0.0))
+
+def safe_value() -> Column:
+    """Expected order value with a missing value read as 0."""
+    return F.coalesce(F.col("expected_order_value_at_anchor"), F.lit(0.0))
+
+
+def safe_freight() -> Column:
+    """Average freight with a missing average read as 0 (free shipping then costs nothing)."""
+    return F.coalesce(F.col("avg_freight"), F.lit(0.0))
 
 
 def offer_cost(offer: Offer, value: Column, freight: Column) -> Column:
@@ -60,7 +67,7 @@ def _options(params: DecisionParams) -> Column:
 def offer_costs(features: DataFrame, params: DecisionParams) -> DataFrame:
     """One costed row per anchor and offer, with the lift assumed for the anchor's band."""
     safe = features.select(
-        "*", VALUE.alias("expected_order_value_safe"), FREIGHT.alias("avg_freight_safe")
+        "*", safe_value().alias("expected_order_value_safe"), safe_freight().alias("avg_freight_safe")
     )
     return safe.select("*", F.inline(_options(params)))
 

@@ -277,7 +277,7 @@ def decision_exports(spark: SparkSession, location: str) -> DataFrame:
         "budget_decisions": (alloc, [F.col("allocation_rank")], al.DECISION_COLUMNS),
         "budget_curve": (
             al.budget_curve(alloc, keep_rank=True),
-            [*al.CURVE_DISPLAY_ORDER, F.col("allocation_rank")],
+            [*al.curve_display_order(), F.col("allocation_rank")],
             al.budget_curve(alloc).columns,
         ),
         "budget_landscape": (run.landscape, [F.col("decision_rank")], None),
