@@ -10,14 +10,24 @@ metadata. The folder is the one the session names in `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`, or the context's checkpoint dir."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder named by `spark.checkpoint.dir`, or the context's checkpoint dir.
+
+    A session in local mode with neither set gets a fresh scratch folder as its
+    checkpoint dir: one machine runs every task there, so its disk is shared.
+    A cluster session must name a folder every executor can reach.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="retainwise-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
