@@ -1,17 +1,19 @@
 """One decision run: every stage of the decision, built lazily from the raw tables.
 
 Stages are cached properties, so each is planned once per run and reused by
-the stages that depend on it. Three stages are written as Parquet tables to
-the run's folder in the shared checkpoint location, because several later
-stages read them: the order spine, the per-anchor features and (for a
-published run) the option table. Writing cuts the lineage there, so a lost
-executor re-reads a stored table instead of recomputing the history, and it
-gives exact row counts from file metadata for sizing the range-split ranking.
+the stages that depend on it. Stages that several later stages read are
+written as Parquet tables to the run's folder in the shared checkpoint
+location: the order spine, the per-anchor aggregates, the per-anchor
+features and (for a published run) the option table. Writing cuts the
+lineage there, so a lost executor re-reads a stored table instead of
+recomputing the history, and it gives exact row counts from file metadata
+for sizing the range-split ranking.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import OrderedDict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +56,8 @@ class DecisionRun:
         self.key = run_key(location, params.digest())
         self.folder = f"{output_root(spark)}/runs/{self.key}/{self.run_id}"
         self.store = StageStore(spark, self.folder)
+        self.published: DataFrame | None = None
+        self.derived: dict[str, DataFrame] = {}
 
     # ---- customer history -------------------------------------------------
 
@@ -110,7 +114,14 @@ class DecisionRun:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return fe.anchor_stats(fe.anchor_history(self.anchors, self.spine, self.params), self.params)
+        """Stored per-anchor aggregates: the anchor-to-spine join runs once.
+
+        Both the band baseline and the features read this table; without it
+        the join and its aggregate would be planned twice in one job.
+        """
+        return self.store.write(
+            "anchor_stats", fe.anchor_stats(fe.anchor_history(self.anchors, self.spine, self.params), self.params)
+        )
 
     @cached_property
     def features(self) -> DataFrame:
@@ -160,13 +171,18 @@ class DecisionRun:
     def best(self) -> DataFrame:
         return al.best_offers(self.ev)
 
+    @cached_property
+    def anchor_count(self) -> int:
+        """Rows of the stored feature table (from file metadata): a bound on per-anchor stages."""
+        return self.features.count()
+
     @cached_property
     def allocation(self) -> DataFrame:
-        return al.allocation(self.best, self.params.budget)
+        return al.allocation(self.best, self.params.budget, n_rows=self.anchor_count)
 
     @cached_property
     def landscape(self) -> DataFrame:
-        return al.budget_landscape(self.ev, self.params.budget)
+        return al.budget_landscape(self.ev, self.params.budget, n_rows=self.anchor_count)
 
     # ---- publishing --------------------------------------------------------
 
@@ -204,6 +220,43 @@ class DecisionRun:
         return list(views)
 
 
+# Runs of this process by (session, output root, location, parameters, input files).
+_RUNS: OrderedDict[tuple, DecisionRun] = OrderedDict()
+_MAX_RUNS = 8
+
+
+def input_files(inputs: RawInputs) -> tuple[str, ...]:
+    """The files behind the raw tables, as listed by Spark's file index (no job runs)."""
+    return tuple(sorted({f for df in (inputs.orders, inputs.accounts, inputs.lines) for f in df.inputFiles()}))
+
+
+def shared_run(spark: SparkSession, location: str, params: DecisionParams = DEFAULT_PARAMS) -> DecisionRun:
+    """The run for (location, params) in this session, reused while its input files are the same.
+
+    Jobs that read the same tables with the same parameters share one run, so
+    the spine, the per-anchor aggregates and the features are written once
+    per session instead of once per job. Any change to the list of input
+    files gives a new run.
+    """
+    inputs = load_inputs(spark, location)
+    key = (
+        spark.sparkContext.applicationId,
+        output_root(spark),
+        location.rstrip("/"),
+        params.digest(),
+        input_files(inputs),
+    )
+    run = _RUNS.get(key)
+    if run is None:
+        run = DecisionRun(spark, location, params, inputs=inputs)
+        _RUNS[key] = run
+        while len(_RUNS) > _MAX_RUNS:
+            _RUNS.popitem(last=False)
+    else:
+        _RUNS.move_to_end(key)
+    return run
+
+
 def latest_pointer_path(spark: SparkSession, location: str, params: DecisionParams) -> str:
     return f"{output_root(spark)}/runs/{run_key(location, params.digest())}/latest"
 

@@ -21,14 +21,14 @@ from retainwise.operators import history as hi
 from retainwise.operators import offers as of
 from retainwise.operators import reports as rp
 from retainwise.operators.validation import input_validation as _input_validation
-from retainwise.plans.decisions import DecisionRun, latest_run_id, output_root, publish_pointer
+from retainwise.plans.decisions import DecisionRun, latest_run_id, output_root, publish_pointer, shared_run
 from retainwise.sources.csv_io import export_csv, read_csv
 from retainwise.sources.raw import load_inputs
 from retainwise.sources.store import run_key
 
 
 def _run(spark: SparkSession, location: str, params: DecisionParams = DEFAULT_PARAMS) -> DecisionRun:
-    return DecisionRun(spark, location, params)
+    return shared_run(spark, location, params)
 
 
 # ---- customer history ---------------------------------------------------------
@@ -198,8 +198,14 @@ def _exports_root(spark: SparkSession, location: str, params: DecisionParams) ->
 
 
 def run_decisions(spark: SparkSession, location: str, params: DecisionParams = DEFAULT_PARAMS) -> DataFrame:
-    """The whole decision run: store stages, register views, write and export the decisions."""
-    run = DecisionRun(spark, location, params)
+    """The whole decision run: store stages, register views, write and export the decisions.
+
+    A run publishes once; asking again for the same inputs and parameters
+    returns the stored decision table.
+    """
+    run = shared_run(spark, location, params)
+    if run.published is not None:
+        return run.published
     run.store.write("offer_costs", of.offer_costs_view(run.options))
     run.ev = run.store.write("expected_value", run.ev)
     alloc = run.allocation
@@ -212,7 +218,8 @@ def run_decisions(spark: SparkSession, location: str, params: DecisionParams = D
     )
     run.publish_views()
     publish_pointer(run)
-    return decisions.select(*al.DECISION_COLUMNS)
+    run.published = decisions.select(*al.DECISION_COLUMNS)
+    return run.published
 
 
 def budget_decisions(spark: SparkSession, location: str) -> DataFrame:
