@@ -216,3 +216,32 @@ def running_totals(
         )
     internal = {"_key", "_pk", "_range", "_lpos"} | {f"_s_{n}" for n in names} | {f"_l_{n}" for n in names}
     return out.select(*[c for c in out.columns if c not in internal])
+
+
+def group_medians(
+    df: DataFrame, group: str, column: str, name: str, n_rows: int | None = None, n_ranges: int | None = None
+) -> DataFrame:
+    """Exact median of `column` per `group` value, NULLs skipped, as columns (group, name).
+
+    No group is buffered in one task: positions within each group come from
+    `running_totals` (range-split, so a group holding most rows spans many
+    tasks), group sizes from a grouped count, and only the one or two middle
+    rows of each group are kept. For an even count the median is
+    lo + (hi - lo) / 2 of the two middle values. The size table has one row
+    per group and is broadcast, so `group` must have few values.
+    """
+    values = df.where(F.col(column).isNotNull()).select(group, column)
+    ranked = running_totals(
+        values, (asc(column),), partition_by=(group,), position="_pos", n_rows=n_rows, n_ranges=n_ranges
+    )
+    sizes = values.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+    lower = F.floor((n + 1) / 2)
+    upper = F.floor(n / 2) + 1
+    middle = ranked.join(F.broadcast(sizes), group).where((F.col("_pos") == lower) | (F.col("_pos") == upper))
+    lo, hi = F.col("_lo"), F.col("_hi")
+    return (
+        middle.groupBy(group)
+        .agg(F.min(column).alias("_lo"), F.max(column).alias("_hi"))
+        .select(group, (lo + (hi - lo) * F.lit(0.5)).alias(name))
+    )

@@ -15,6 +15,7 @@ from retainwise.config import FREIGHT_BANDS, UNKNOWN_BAND
 from retainwise.functions.expressions import micro_bin_start, p0_band, ratio
 from retainwise.operators.features import KEY
 from retainwise.operators.history import PERSON
+from retainwise.operators.ranking import group_medians
 
 # ---- decision exports -------------------------------------------------------
 
@@ -212,12 +213,18 @@ def _spread(column: str, suffix: str, median: Column) -> list[Column]:
 def by_selection(alloc: DataFrame, column: str, suffix: str) -> DataFrame:
     """min, mean, max and exact median of `column` per is_selected value.
 
-    The exact median (`percentile`, interpolating) buffers each group's
-    values; there are only two groups here, and the allocation has one row
-    per anchor with a positive offer. For very large runs use the
-    approximate variant.
+    The median comes from a distributed ranking (`group_medians`), not from
+    a per-group buffer: with two groups, a buffer would hold half of all
+    decisions in one task.
     """
-    return alloc.groupBy("is_selected").agg(*_spread(column, suffix, F.percentile(F.col(column), 0.5)))
+    c = F.col(column)
+    spread = alloc.groupBy("is_selected").agg(
+        F.min(c).alias(f"min_{suffix}"), F.avg(c).alias(f"avg_{suffix}"), F.max(c).alias(f"max_{suffix}")
+    )
+    medians = group_medians(alloc, "is_selected", column, f"median_{suffix}")
+    return spread.join(F.broadcast(medians), "is_selected", "left").select(
+        "is_selected", f"min_{suffix}", f"avg_{suffix}", f"max_{suffix}", f"median_{suffix}"
+    )
 
 
 def selection_medians_approx(alloc: DataFrame, accuracy: int = 10000) -> DataFrame:

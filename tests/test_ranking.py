@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from retainwise.operators.ranking import asc, desc, running_totals, sort_columns
+from retainwise.operators.ranking import asc, desc, group_medians, running_totals, sort_columns
 
 ORDER = (desc("score", nulls_last=True), asc("id"))
 
@@ -56,3 +56,22 @@ def test_result_does_not_depend_on_input_partitioning(spark):
     b = running_totals(df.repartition(11), ORDER, {"total": F.col("amount")}, position="pos", n_ranges=5)
     cols = ["id", "pos", "total"]
     assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect()))
+
+
+@pytest.mark.parametrize("n_ranges", [1, 4, 32])
+def test_group_medians_equal_a_brute_force_median(spark, n_ranges):
+    rng = random.Random(21)
+    rows = []
+    # Group sizes: odd, even, one row, all NULL; many ties; one group far larger than the rest.
+    for g, size in (("big", 1501), ("even", 40), ("one", 1), ("nulls", 5)):
+        for _ in range(size):
+            v = None if g == "nulls" or rng.random() < 0.03 else float(rng.choice([1, 2, 2, 3, 5, 8, 13, 13]))
+            rows.append((g, v))
+    df = spark.createDataFrame(rows, "grp string, v double")
+    got = {r[0]: r[1] for r in group_medians(df, "grp", "v", "median", n_ranges=n_ranges).collect()}
+    for g in ("big", "even", "one"):
+        values = sorted(v for k, v in rows if k == g and v is not None)
+        n = len(values)
+        lo, hi = values[(n - 1) // 2], values[n // 2]
+        assert got[g] == lo + (hi - lo) * 0.5
+    assert "nulls" not in got
