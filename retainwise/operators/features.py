@@ -37,26 +37,50 @@ def anchors(spine: DataFrame, params: DecisionParams) -> DataFrame:
     )
 
 
+def daily_history(spine: DataFrame) -> DataFrame:
+    """Dated spine orders summed per person and delivery day, with exact decimal money.
+
+    A person contributes at most one row per calendar day, however many
+    orders they place, so joining this table to the anchors on the person is
+    balanced even when one reseller holds a large share of all orders. The
+    partial aggregate runs before the shuffle.
+    """
+    return (
+        spine.where(F.col("order_date").isNotNull())
+        .groupBy(PERSON, "order_date")
+        .agg(
+            F.count(F.lit(1)).alias("day_orders"),
+            F.sum("value_dec").alias("day_value"),
+            F.sum("freight_dec").alias("day_freight"),
+            F.count("freight_dec").alias("day_freight_n"),
+        )
+    )
+
+
 def anchor_history(anchor_rows: DataFrame, spine: DataFrame, params: DecisionParams) -> DataFrame:
     """Per anchor, exact aggregates of the history before it and the horizon after it.
 
-    One equi-join on the person (each anchored person has one anchor, so the
-    join emits at most the person's spine rows) and one grouped aggregate
-    whose date conditions sit inside the aggregate functions.
+    One equi-join of the anchors to the daily history on the person (each
+    anchored person has one anchor, and at most one daily row per day) and
+    one grouped aggregate whose date conditions sit inside the aggregate
+    functions. Undated orders are in neither window.
     """
-    history = spine.select(PERSON, "order_date", "value_dec", "freight_dec")
-    joined = anchor_rows.join(history, PERSON)
+    joined = anchor_rows.join(daily_history(spine), PERSON)
     d, a = F.col("order_date"), F.col("anchor_date")
     pre = d <= a
     post = (d > a) & (d <= F.date_add(a, params.horizon_days))
+
+    def total(condition, column: str):
+        return F.sum(F.when(condition, F.col(column)))
+
     return joined.groupBy(PERSON, "anchor_date", "customer_type", "churn_flag").agg(
-        F.count_if(pre).alias("n_pre"),
-        F.sum(F.when(pre, F.col("value_dec"))).alias("value_pre"),
-        F.sum(F.when(pre, F.col("freight_dec"))).alias("freight_pre"),
-        F.count(F.when(pre, F.col("freight_dec"))).alias("freight_pre_n"),
-        F.count_if(post).alias("n_post"),
-        F.sum(F.when(post, F.col("value_dec"))).alias("value_post"),
-        F.sum(F.when(post, F.col("freight_dec"))).alias("freight_post"),
+        F.coalesce(total(pre, "day_orders"), F.lit(0)).alias("n_pre"),
+        total(pre, "day_value").alias("value_pre"),
+        total(pre, "day_freight").alias("freight_pre"),
+        F.coalesce(total(pre, "day_freight_n"), F.lit(0)).alias("freight_pre_n"),
+        F.coalesce(total(post, "day_orders"), F.lit(0)).alias("n_post"),
+        total(post, "day_value").alias("value_post"),
+        total(post, "day_freight").alias("freight_post"),
         F.min(F.when(post, d)).alias("first_post"),
     )
 

@@ -9,6 +9,8 @@ output root before returning the stored result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -259,6 +261,8 @@ def reallocate_budget(spark: SparkSession, location: str) -> DataFrame:
     return reallocate(spark, location, 5000.0)
 
 
+EXPORT_THREADS = 4
+
 EXPORTS = (
     "baseline_anchors",
     "freight_baseline",
@@ -295,13 +299,17 @@ def decision_exports(spark: SparkSession, location: str) -> DataFrame:
         ),
         "budget_summary": (rp.budget_summary(alloc), [], None),
     }
-    counts = []
-    for name in EXPORTS:
+
+    def export(name: str) -> tuple[str, int]:
         df, order, columns = tables[name]
         path = f"{root}/{name}"
         export_csv(df, path, order=order, columns=columns)
-        written = spark.read.option("header", True).csv(path).count()
-        counts.append((name, written))
+        return name, spark.read.option("header", True).csv(path).count()
+
+    # Every stage the exports read is planned above, on this thread; the
+    # exports are independent jobs, submitted side by side.
+    with ThreadPoolExecutor(max_workers=EXPORT_THREADS) as pool:
+        counts = list(pool.map(export, EXPORTS))
     return spark.createDataFrame(counts, "export_name string, n_rows bigint")
 
 
