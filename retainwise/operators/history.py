@@ -118,6 +118,29 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+HOT_SHARE_DIVISOR = 1000
+
+
+def attach_labels(orders: DataFrame, labels: DataFrame, hot_divisor: int = HOT_SHARE_DIVISOR) -> DataFrame:
+    """Add each person's churn flag and customer type to order-level rows.
+
+    A plain join on the person would send all orders of a reseller holding a
+    third of the data to one task. The summary already counts every person's
+    orders, so the join is split: persons holding more than 1/`hot_divisor`
+    of all orders (at most `hot_divisor` of them, so the table's size is
+    bounded) are broadcast to the order rows; all other persons join through
+    an ordinary shuffle, where no single key is large.
+    """
+    total = labels.agg(F.sum("num_orders")).scalar()
+    is_hot = F.col("num_orders") * F.lit(hot_divisor) > total
+    wanted = [PERSON, "churn_flag", "customer_type"]
+    hot = labels.where(is_hot).select(*wanted)
+    cold = labels.where(~is_hot).select(*wanted)
+    hot_rows = orders.join(F.broadcast(hot), PERSON)
+    cold_rows = orders.join(F.broadcast(hot.select(PERSON)), PERSON, "left_anti").join(cold, PERSON)
+    return hot_rows.unionByName(cold_rows)
+
+
 def spine_base(orders_person: DataFrame, totals: DataFrame, labels: DataFrame) -> DataFrame:
     """Delivered, itemised orders of dated customers with exact money and labels.
 
@@ -125,10 +148,9 @@ def spine_base(orders_person: DataFrame, totals: DataFrame, labels: DataFrame) -
     churn_flag, customer_type. This is the stage later work reuses; it keeps
     decimal money so every later mean is exact.
     """
-    return (
-        orders_person.join(totals, "order_id")
-        .join(labels.select(PERSON, "churn_flag", "customer_type"), PERSON)
-        .select("order_id", "order_date", PERSON, "value_dec", "freight_dec", "churn_flag", "customer_type")
+    itemised = orders_person.join(totals, "order_id")
+    return attach_labels(itemised, labels).select(
+        "order_id", "order_date", PERSON, "value_dec", "freight_dec", "churn_flag", "customer_type"
     )
 
 

@@ -105,3 +105,14 @@ def test_fixture_matches_reference_sql(spark, edge, name):
     df = job(name)(spark, edge)
     cur = duckdb_over(edge).execute(reference_queries()[name])
     assert diff_rows([tuple(r) for r in df.collect()], cur.fetchall()) is None
+
+
+@pytest.mark.parametrize("hot_divisor", [1, 8, 1000])
+def test_label_attachment_is_the_same_for_any_hot_split(spark, run, hot_divisor):
+    from retainwise.operators import history as hi
+
+    itemised = run.orders_person.join(run.totals, "order_id")
+    got = hi.attach_labels(itemised, run.labels, hot_divisor=hot_divisor)
+    want = itemised.join(run.labels.select("customer_unique_id", "churn_flag", "customer_type"), "customer_unique_id")
+    cols = ["order_id", "customer_unique_id", "churn_flag", "customer_type"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
