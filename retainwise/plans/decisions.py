@@ -3,7 +3,7 @@
 Stages are cached properties, so each is planned once per run and reused by
 the stages that depend on it. Stages that several later stages read are
 written as Parquet tables to the run's folder in the shared checkpoint
-location: the order spine, the per-anchor aggregates, the per-anchor
+location: delivered orders by person, the per-person summary, the order spine, the per-anchor aggregates, the per-anchor
 features and (for a published run) the option table. Writing cuts the
 lineage there, so a lost executor re-reads a stored table instead of
 recomputing the history, and it gives exact row counts from file metadata
@@ -71,11 +71,17 @@ class DecisionRun:
 
     @cached_property
     def orders_person(self) -> DataFrame:
-        return hi.orders_with_person(self.delivered, self.inputs.accounts)
+        """Stored delivered orders with their person (three narrow columns).
+
+        The summary and the spine both start from this join of the two
+        largest inputs; storing it means the orders are shuffled once.
+        """
+        return self.store.write("delivered_by_person", hi.orders_with_person(self.delivered, self.inputs.accounts))
 
     @cached_property
     def summary(self) -> DataFrame:
-        return hi.customer_order_summary(self.orders_person)
+        """Stored per-person summary: facts, labels and the label split all read it."""
+        return self.store.write("customer_order_summary", hi.customer_order_summary(self.orders_person))
 
     @cached_property
     def facts(self) -> DataFrame:
