@@ -10,11 +10,13 @@ and the cut are exact and independent of partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainwise.config import NO_OFFER, DecisionParams
-from retainwise.functions.expressions import from_micro, to_micro
+from retainwise.functions.expressions import MICRO, from_micro, to_micro
 from retainwise.operators.features import KEY
 from retainwise.operators.history import PERSON
 from retainwise.operators.ranking import asc, desc, running_totals
@@ -153,3 +155,64 @@ def budget_landscape(ev: DataFrame, budget: float, n_rows: int | None = None) ->
         F.lit(float(budget)).alias("total_budget"),
         ((F.col("_cum_cost") <= budget_micro) & (F.col("net_ev") > 0)).alias("is_selected"),
     )
+
+
+DEFAULT_SWEEP_BUDGETS = (1000.0, 2500.0, 5000.0, 10000.0, 20000.0, 50000.0)
+
+
+def budget_sweep(alloc: DataFrame, budgets: Sequence[float] = DEFAULT_SWEEP_BUDGETS) -> DataFrame:
+    """Selected count, spend, net value and return of the prefix allocation at each budget.
+
+    One ranked allocation answers every budget, without re-ranking or
+    copying rows per budget. Budget i selects the ranks before the first rank
+    whose running cost exceeds it. Those first ranks, one per budget, come
+    from one aggregate as a K-entry array. Each row then gets the smallest
+    budget that selects it, and the per-budget totals are running sums over
+    the K budgets. Money is summed in whole millionths, so totals are exact.
+    """
+    levels = sorted({float(b) for b in budgets})
+    if not levels or levels[0] < 0:
+        raise ValueError("budgets must be a non-empty list of non-negative amounts")
+    k = len(levels)
+    limits = [int(b * MICRO + 0.5) for b in levels]
+    cum = to_micro(F.col("cumulative_cost"))
+    rank = F.col("allocation_rank")
+    # Number of budgets this row's running cost exceeds.
+    exceeded = sum((cum > F.lit(m)).cast("int") for m in limits)
+    first_over = (
+        alloc.select(exceeded.alias("_e"), rank.alias("_r"))
+        .agg(F.array(*[F.min(F.when(F.col("_e") > i, F.col("_r"))) for i in range(k)]).alias("_fo"))
+        .scalar()
+    )
+    # Smallest budget index whose first over-budget rank lies after this row.
+    level = None
+    for i in range(k):
+        fo = F.element_at(first_over, i + 1)
+        selects = fo.isNull() | (fo > rank)
+        level = F.when(selects, F.lit(i)) if level is None else level.when(selects, F.lit(i))
+    per_level = (
+        alloc.select(
+            level.alias("level"),
+            to_micro(F.col("offer_cost")).alias("_cost"),
+            to_micro(F.col("expected_value")).alias("_ev"),
+        )
+        .where(F.col("level").isNotNull())
+        .groupBy("level")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_cost").alias("_cost"), F.sum("_ev").alias("_ev"))
+    )
+    grid = per_level.sparkSession.range(1).select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("level"), F.lit(b).alias("budget")) for i, b in enumerate(levels)]))
+    )
+    # Both sides have at most K rows; the running sums run over the K budgets.
+    upto = Window.orderBy("level").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = grid.join(F.broadcast(per_level), "level", "left")
+    n = F.coalesce(F.sum("_n").over(upto), F.lit(0)).cast("long")
+    cost = F.coalesce(F.sum("_cost").over(upto), F.lit(0))
+    value = F.coalesce(F.sum("_ev").over(upto), F.lit(0))
+    return joined.select(
+        "budget",
+        n.alias("n_selected"),
+        from_micro(cost).alias("total_cost"),
+        from_micro(value).alias("total_net_ev"),
+        F.try_divide(from_micro(value), from_micro(cost)).alias("roi"),
+    )

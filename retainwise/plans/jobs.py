@@ -187,6 +187,11 @@ def budget_curve(spark: SparkSession, location: str) -> DataFrame:
     return al.budget_curve(_run(spark, location).allocation)
 
 
+def budget_sweep(spark: SparkSession, location: str) -> DataFrame:
+    """Selections, spend and value of the allocation at budgets from 1000 to 50000."""
+    return al.budget_sweep(_run(spark, location).allocation)
+
+
 def budget_landscape(spark: SparkSession, location: str) -> DataFrame:
     """Every anchor's best real offer ranked by value with running totals."""
     return _run(spark, location).landscape
