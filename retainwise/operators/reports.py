@@ -142,12 +142,18 @@ def budget_utilization(alloc: DataFrame, budget: float) -> DataFrame:
 
 
 def top_selected(alloc: DataFrame, ev: DataFrame, value: DataFrame, k: int = 10) -> DataFrame:
-    """The first k selected rows in allocation order, with probabilities and expected order value."""
-    first = alloc.where(F.col("is_selected") & (F.col("allocation_rank") <= k))
+    """The first k selected rows in allocation order, with probabilities and expected order value.
+
+    The k rows are broadcast to the option and value tables, so those are
+    scanned but never shuffled. Every allocation row comes from an option
+    row and an anchor, so the inner joins keep all k rows.
+    """
+    first = F.broadcast(alloc.where(F.col("is_selected") & (F.col("allocation_rank") <= k)))
     probs = ev.select(*KEY, "offer_type", "p0_60d_final", "p1_60d", "delta_p")
+    values = value.select(*KEY, "expected_order_value_at_anchor")
     return (
-        first.join(probs, [*KEY, "offer_type"], "left")
-        .join(value.select(*KEY, "expected_order_value_at_anchor"), list(KEY), "left")
+        probs.join(first, [*KEY, "offer_type"])
+        .join(F.broadcast(values.join(first.select(*KEY), list(KEY), "left_semi")), list(KEY))
         .select(
             F.col("allocation_rank").cast("int").alias("rank"),
             *KEY,
