@@ -64,3 +64,12 @@ def test_input_validation_counts_on_dirty_tables(spark, data_dir):
     counts = {(r[0], r[1]): r[2] for r in input_validation(raw.orders, raw.accounts, raw.lines, DEFAULT_PARAMS).collect()}
     assert counts
     assert all(v is not None and v >= 0 for v in counts.values())
+
+
+def test_csv_reader_takes_byte_order_mark_crlf_and_no_final_newline(spark, tmp_path):
+    path = tmp_path / "lookup"
+    path.mkdir()
+    text = "product_category_name,product_category_name_english\r\nbeleza_saude,health_beauty\r\ncama_mesa,bed_table"
+    (path / "part-0.csv").write_bytes(b"\xef\xbb\xbf" + text.encode("utf-8"))
+    back = read_csv(spark, str(path), "product_category_name string, product_category_name_english string")
+    assert sorted(map(tuple, back.collect())) == [("beleza_saude", "health_beauty"), ("cama_mesa", "bed_table")]
