@@ -25,6 +25,7 @@ plain window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -97,18 +98,27 @@ def _literal_struct(point: tuple, schema: T.StructType) -> Column:
 
 
 def _range_expr(key: Column, splits: list[tuple], schema: T.StructType) -> Column:
-    """Number of split points not above `key`, by a balanced comparison tree."""
-
-    def build(lo: int, hi: int) -> Column:
-        # splits[lo:hi] are undecided; the answer lies in [lo, hi].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < _literal_struct(splits[mid], schema), build(lo, mid)).otherwise(
-            build(mid + 1, hi)
+    """Number of split points not above `key`, by binary search over one array literal.
+
+    The split points form a single sorted array literal and each row takes
+    ceil(log2(n + 1)) comparison steps, so the expression stays small for
+    thousands of ranges.
+    """
+    points = F.array(*[_literal_struct(p, schema) for p in splits])
+    n = len(splits)
+    steps = max(1, math.ceil(math.log2(n + 1)))
+
+    def step(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = ((lo + hi) / 2).cast("int")
+        right = F.element_at(points, mid + 1) <= key
+        moved = F.when(right, F.struct((mid + 1).alias("lo"), hi.alias("hi"))).otherwise(
+            F.struct(lo.alias("lo"), mid.alias("hi"))
         )
+        return F.when(lo < hi, moved).otherwise(acc)
 
-    return build(0, len(splits))
+    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
 
 
 def _split_points(keyed: DataFrame, n_rows: int, n_ranges: int, seed: int) -> list[tuple]:
