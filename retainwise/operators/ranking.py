@@ -20,7 +20,9 @@ one task. This helper splits the sorted key space into ranges instead:
 
 Sums are over long integers, so results are exact and do not depend on the
 split points. Small inputs (under `rows_per_range` rows) take one range and a
-plain window.
+plain window. The range size defaults to the session setting
+`spark.retainwise.rowsPerRange` (one million rows if unset), so a cluster can
+size ranges to its executors without code changes.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ROWS_PER_RANGE_CONF = "spark.retainwise.rowsPerRange"
+DEFAULT_ROWS_PER_RANGE = 1_000_000
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -146,7 +151,7 @@ def running_totals(
     position: str = "position",
     n_rows: int | None = None,
     n_ranges: int | None = None,
-    rows_per_range: int = 1_000_000,
+    rows_per_range: int | None = None,
     max_ranges: int = 256,
     seed: int = 17,
 ) -> DataFrame:
@@ -158,6 +163,10 @@ def running_totals(
     with unique columns), otherwise ties are ordered arbitrarily.
     """
     sums = dict(sums or {})
+    if rows_per_range is None:
+        rows_per_range = int(df.sparkSession.conf.get(ROWS_PER_RANGE_CONF, str(DEFAULT_ROWS_PER_RANGE)))
+    if rows_per_range < 1:
+        raise ValueError(f"{ROWS_PER_RANGE_CONF} must be at least 1, got {rows_per_range}")
     base = df.select("*", *[col.cast("long").alias(f"_s_{name}") for name, col in sums.items()])
     base = base.withColumn("_key", _sort_struct(base, partition_by, order))
     if partition_by:
