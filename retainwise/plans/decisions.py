@@ -12,10 +12,12 @@ for sizing the range-split ranking.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections import OrderedDict
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -264,20 +266,27 @@ def shared_run(spark: SparkSession, location: str, params: DecisionParams = DEFA
 
 
 def latest_pointer_path(spark: SparkSession, location: str, params: DecisionParams) -> str:
-    return f"{output_root(spark)}/runs/{run_key(location, params.digest())}/latest"
+    return f"{output_root(spark)}/runs/{run_key(location, params.digest())}/published"
 
 
 def publish_pointer(run: DecisionRun) -> None:
-    """Point the (location, params) key at this run's stored stages."""
-    pointer = run.spark.createDataFrame([(run.run_id,)], "run_id string")
-    pointer.coalesce(1).write.mode("overwrite").json(latest_pointer_path(run.spark, run.location, run.params))
+    """Record that this run's stages are complete for its (location, params) key.
+
+    Records are appended, never replaced: each published run adds one small
+    file, and the latest record names the run to read.
+    """
+    pointer = run.spark.createDataFrame(
+        [(run.run_id, time.time_ns())], "run_id string, published_ns bigint"
+    )
+    pointer.coalesce(1).write.mode("append").json(latest_pointer_path(run.spark, run.location, run.params))
 
 
 def latest_run_id(spark: SparkSession, location: str, params: DecisionParams) -> str | None:
     """The run id of the last published run for this key, read eagerly (one row)."""
-    store = StageStore(spark, latest_pointer_path(spark, location, params))
+    path = latest_pointer_path(spark, location, params)
     try:
-        rows = spark.read.schema("run_id string").json(store.root).take(1)
-    except Exception:
+        records = spark.read.schema("run_id string, published_ns bigint").json(path)
+        rows = records.orderBy(F.col("published_ns").desc(), F.col("run_id").desc()).take(1)
+    except AnalysisException:
         return None
     return rows[0]["run_id"] if rows else None

@@ -9,6 +9,7 @@ output root before returning the stored result.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -23,10 +24,10 @@ from retainwise.operators import history as hi
 from retainwise.operators import offers as of
 from retainwise.operators import reports as rp
 from retainwise.operators.validation import input_validation as _input_validation
-from retainwise.plans.decisions import DecisionRun, latest_run_id, output_root, publish_pointer, shared_run
+from retainwise.plans.decisions import DecisionRun, latest_run_id, publish_pointer, shared_run
 from retainwise.sources.csv_io import export_csv, read_csv
 from retainwise.sources.raw import load_inputs
-from retainwise.sources.store import run_key
+from retainwise.sources.store import StageStore
 
 
 def _run(spark: SparkSession, location: str, params: DecisionParams = DEFAULT_PARAMS) -> DecisionRun:
@@ -200,8 +201,9 @@ def budget_landscape(spark: SparkSession, location: str) -> DataFrame:
 # ---- decision run, exports and re-allocation -----------------------------------
 
 
-def _exports_root(spark: SparkSession, location: str, params: DecisionParams) -> str:
-    return f"{output_root(spark)}/exports/{run_key(location, params.digest())}"
+def _fresh(folder: str) -> str:
+    """A new, unused sub-folder of `folder`; writers never replace earlier output."""
+    return f"{folder}/{uuid.uuid4().hex[:12]}"
 
 
 def run_decisions(spark: SparkSession, location: str, params: DecisionParams = DEFAULT_PARAMS) -> DataFrame:
@@ -219,7 +221,7 @@ def run_decisions(spark: SparkSession, location: str, params: DecisionParams = D
     decisions = run.store.write("budget_decisions", alloc.select(*al.DECISION_COLUMNS, "allocation_rank"))
     export_csv(
         decisions,
-        f"{_exports_root(spark, location, params)}/budget_decisions",
+        f"{run.folder}/exports/budget_decisions",
         order=[F.col("allocation_rank")],
         columns=al.DECISION_COLUMNS,
     )
@@ -256,9 +258,9 @@ def reallocate(
         run_id = latest_run_id(spark, location, params)
         stored = DecisionRun(spark, location, params, run_id=run_id).store.read("expected_value")
     alloc = al.allocation(al.best_offers(stored), new_params.budget)
-    target = DecisionRun(spark, location, params, run_id=run_id).store
-    written = target.write(f"reallocated_{int(round(budget * 100))}", alloc.select(*al.ALLOCATE_COLUMNS))
-    return written
+    folder = DecisionRun(spark, location, params, run_id=run_id).folder
+    target = StageStore(spark, _fresh(f"{folder}/reallocations"))
+    return target.write(f"budget_{int(round(budget * 100))}", alloc.select(*al.ALLOCATE_COLUMNS))
 
 
 def reallocate_budget(spark: SparkSession, location: str) -> DataFrame:
@@ -283,7 +285,7 @@ EXPORTS = (
 def decision_exports(spark: SparkSession, location: str) -> DataFrame:
     """Write every report as a CSV folder (sorted, with header) and report its row count."""
     run = _run(spark, location)
-    root = _exports_root(spark, location, run.params)
+    root = _fresh(f"{run.folder}/report_exports")
     alloc = run.allocation
     real = of.real_offers(run.ev)
     tables = {
@@ -327,7 +329,7 @@ DECISIONS_SCHEMA = (
 def decisions_csv_roundtrip(spark: SparkSession, location: str) -> DataFrame:
     """Export the decision table to CSV and read it back with its declared schema."""
     run = _run(spark, location)
-    path = f"{run.folder}/decisions_csv"
+    path = _fresh(f"{run.folder}/decisions_csv")
     export_csv(run.allocation, path, order=[F.col("allocation_rank")], columns=al.DECISION_COLUMNS)
     return read_csv(spark, path, DECISIONS_SCHEMA)
 

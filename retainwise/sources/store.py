@@ -53,8 +53,12 @@ class StageStore:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Overwrite stage `name` with `df` and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Write stage `name` from `df` and return the stored table.
+
+        Stages are written once into a folder the run made for itself, so an
+        existing table at the path is an error rather than something to replace.
+        """
+        df.write.mode("errorifexists").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame | None:

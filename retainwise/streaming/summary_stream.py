@@ -20,7 +20,7 @@ from retainwise.config import DEFAULT_PARAMS, DecisionParams
 from retainwise.plans.decisions import output_root
 from retainwise.sources.raw import SHOP_ORDERS_SCHEMA, ddl, read_table
 from retainwise.sources.store import run_key
-from retainwise.streaming.changelog import append_batch, latest_rows, stream_folders
+from retainwise.streaming.changelog import append_batch, compact_if_due, last_batch_id, latest_rows, stream_folders
 from retainwise.streaming.state import use_scalable_state_store
 
 PERSON = "customer_unique_id"
@@ -29,6 +29,7 @@ SUMMARY_SCHEMA = (
     "customer_unique_id string, num_orders bigint, first_order_date date, "
     "last_order_date date, active_months bigint"
 )
+COMPACT_EVERY = 64
 
 
 def order_stream(spark: SparkSession, folder: str, glob: str = "shop_orders*.parquet", max_files: int | None = None) -> DataFrame:
@@ -69,8 +70,13 @@ def run_summary_stream(
     glob: str = "shop_orders*.parquet",
     max_files: int | None = None,
     params: DecisionParams = DEFAULT_PARAMS,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
-    """Process every order file not yet seen by `checkpoint`, then stop."""
+    """Process every order file not yet seen by `checkpoint`, then stop.
+
+    Every `compact_every` batches the current summary is written as a
+    snapshot, so reads of it stay proportional to the table, not its history.
+    """
     use_scalable_state_store(spark)
     query = (
         summary_updates(order_stream(spark, orders_folder, glob, max_files), accounts, params)
@@ -81,6 +87,7 @@ def run_summary_stream(
         .start()
     )
     query.awaitTermination()
+    compact_if_due(spark, table, (PERSON,), SUMMARY_COLUMNS, SUMMARY_SCHEMA, last_batch_id(query), compact_every)
 
 
 def current_summary(spark: SparkSession, table: str) -> DataFrame:

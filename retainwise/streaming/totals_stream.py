@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from retainwise.plans.decisions import output_root
 from retainwise.sources.raw import ORDER_LINES_SCHEMA, ddl
 from retainwise.sources.store import run_key
-from retainwise.streaming.changelog import append_batch, latest_rows, stream_folders
+from retainwise.streaming.changelog import append_batch, compact_if_due, last_batch_id, latest_rows, stream_folders
 from retainwise.streaming.state import use_scalable_state_store
 
 TOTALS_SCHEMA = "order_id string, order_value double, order_freight double"
+EXACT_COLUMNS = ("order_id", "value_dec", "freight_dec")
+EXACT_SCHEMA = "order_id string, value_dec decimal(22,2), freight_dec decimal(22,2)"
+COMPACT_EVERY = 64
 
 
 def line_stream(spark: SparkSession, folder: str, glob: str = "order_lines*.parquet", max_files: int | None = None) -> DataFrame:
@@ -42,8 +45,13 @@ def run_totals_stream(
     *,
     glob: str = "order_lines*.parquet",
     max_files: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
-    """Process every line file not yet seen by `checkpoint`, then stop."""
+    """Process every line file not yet seen by `checkpoint`, then stop.
+
+    Every `compact_every` batches the current totals are written as a
+    snapshot, so reads of them stay proportional to the table, not its history.
+    """
     use_scalable_state_store(spark)
     query = (
         totals_updates(line_stream(spark, lines_folder, glob, max_files))
@@ -54,14 +62,12 @@ def run_totals_stream(
         .start()
     )
     query.awaitTermination()
+    compact_if_due(spark, table, ("order_id",), EXACT_COLUMNS, EXACT_SCHEMA, last_batch_id(query), compact_every)
 
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
     """The totals as of the last completed batch, as doubles."""
-    exact = latest_rows(
-        spark, table, ("order_id",), ("order_id", "value_dec", "freight_dec"),
-        "order_id string, value_dec decimal(22,2), freight_dec decimal(22,2)",
-    )
+    exact = latest_rows(spark, table, ("order_id",), EXACT_COLUMNS, EXACT_SCHEMA)
     return exact.select(
         "order_id",
         F.col("value_dec").cast("double").alias("order_value"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from retainwise.config import DEFAULT_PARAMS
 from retainwise.operators import history as hi
 from retainwise.sources.raw import read_table
+from retainwise.streaming import changelog as cl
 from retainwise.streaming import summary_stream as ss
 from retainwise.streaming import totals_stream as ts
 
@@ -105,3 +106,43 @@ def test_empty_stream_gives_empty_table(spark, landing):
     out = ts.current_totals(spark, f"{landing}/table")
     assert out.count() == 0
     assert out.columns == ["order_id", "order_value", "order_freight"]
+
+
+def test_snapshots_keep_the_current_table_and_prune_old_batches(spark, data_dir, landing):
+    source = f"{data_dir}/sf0.001"
+    os.makedirs(f"{landing}/staging")
+    os.makedirs(f"{landing}/inbox")
+    files = _split_into(f"{source}/shop_orders.parquet", f"{landing}/staging", "shop_orders", 5, shuffle_seed=9)
+    accounts = read_table(spark, source, "buyer_accounts")
+    table, checkpoint = f"{landing}/table", f"{landing}/checkpoint"
+    for i, path in enumerate(files[:3]):
+        os.link(path, f"{landing}/inbox/shop_orders-{i}.parquet")
+    # One file per batch, a snapshot after every second batch.
+    ss.run_summary_stream(spark, f"{landing}/inbox", accounts, table, checkpoint, max_files=1, compact_every=2)
+    first = cl.latest_snapshot(spark, table)
+    assert first is not None and first[0] == 2
+    for i, path in enumerate(files[3:], start=3):
+        os.link(path, f"{landing}/inbox/shop_orders-{i}.parquet")
+    ss.run_summary_stream(spark, f"{landing}/inbox", accounts, table, checkpoint, max_files=1, compact_every=2)
+    assert cl.latest_snapshot(spark, table)[0] == 4
+    got = ss.current_summary(spark, table)
+    want = _batch_summary(spark, source)
+    assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+    # The same table read without snapshots, straight from every batch.
+    everything = cl.latest_rows(spark, table, ("customer_unique_id",), ss.SUMMARY_COLUMNS, ss.SUMMARY_SCHEMA, upto=4)
+    assert diff_rows([tuple(r) for r in everything.collect()], [tuple(r) for r in want.collect()]) is None
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "PartitionFilters: [isnotnull(batch_id" in plan.replace("\n", " ")
+
+
+def test_a_replayed_batch_attempt_changes_nothing(spark, landing):
+    table = f"{landing}/table"
+    write = cl.append_batch(table)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
+    write(first, 0)
+    second = spark.createDataFrame([("a", 5)], "k string, v bigint")
+    write(second, 1)
+    # Batch 1 written again, as after a failure between the write and the commit.
+    write(second, 1)
+    got = cl.latest_rows(spark, table, ("k",), ("k", "v"), "k string, v bigint")
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 5), ("b", 2)]
