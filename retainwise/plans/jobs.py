@@ -23,6 +23,7 @@ from retainwise.operators import features as fe
 from retainwise.operators import history as hi
 from retainwise.operators import offers as of
 from retainwise.operators import reports as rp
+from retainwise.operators import scenarios as sc
 from retainwise.operators.validation import input_validation as _input_validation
 from retainwise.plans.decisions import DecisionRun, latest_run_id, publish_pointer, shared_run
 from retainwise.sources.csv_io import export_csv, read_csv
@@ -193,6 +194,12 @@ def budget_sweep(spark: SparkSession, location: str) -> DataFrame:
     return al.budget_sweep(_run(spark, location).allocation)
 
 
+def lift_sensitivity(spark: SparkSession, location: str) -> DataFrame:
+    """The allocation's candidates, selections, spend and value with every assumed lift scaled by 0.5 to 3."""
+    run = _run(spark, location)
+    return sc.lift_sensitivity(run.options, run.params.budget, n_rows=run.anchor_count)
+
+
 def budget_landscape(spark: SparkSession, location: str) -> DataFrame:
     """Every anchor's best real offer ranked by value with running totals."""
     return _run(spark, location).landscape

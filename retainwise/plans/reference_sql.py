@@ -90,6 +90,7 @@ REFERENCE_JOBS: dict[str, str] = {
     "budget_curve": "st_budget_curve",
     "budget_landscape": "st_budget_landscape",
     "budget_sweep": "st_budget_sweep",
+    "lift_sensitivity": "st_lift_sensitivity",
     "baseline_anchors": "st_baseline_anchors",
     "freight_baseline": "st_freight_baseline",
     "offer_economics": "st_offer_economics",

@@ -34,6 +34,7 @@ JOBS = (
     "budget_curve",
     "budget_landscape",
     "budget_sweep",
+    "lift_sensitivity",
     "allocation_checks",
     "top_unselected",
 )
