@@ -87,7 +87,7 @@ def write_tables(folder: str, orders: list[tuple], lines: list[tuple], name_suff
     pq.write_table(pa.table(line_rows, schema=LINES), f"{folder}/order_lines{name_suffix}.parquet")
 
 
-# Seventeen orders of nine people covering the boundary cases of the decision:
+# Seventeen orders of nine people, made up for the tests, covering the boundary cases of the decision:
 # (order, person, status, delivered day).
 EDGE_ORDERS = [
     ("o01", "A", "delivered", "2018-01-01"),  # two items; mean freight exactly 10

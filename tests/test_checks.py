@@ -37,6 +37,7 @@ def test_all_checks_pass_on_a_correct_run(run):
 
 
 def test_allocation_checks_fail_on_corruption(run):
+    # The corrupted tables in these tests are made up for the test from a correct run.
     alloc = run.allocation
     doubled = alloc.unionByName(alloc.limit(1))
     assert _verdicts(ck.allocation_checks(doubled, run.params.budget))["repeated_anchors"] is False

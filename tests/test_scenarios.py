@@ -14,7 +14,8 @@ from retainwise.plans.decisions import shared_run
 
 D = dt.date(2018, 1, 1)
 
-# (person, offer, cost, lift, p0, value): clamped probabilities, a free offer, equal values and a no-offer row.
+# Option rows made up for the test: (person, offer, cost, lift, p0, value), with clamped
+# probabilities, a free offer, equal values and a no-offer row.
 OPTIONS = [
     ("a", "no_offer", 0.0, 0.0, 0.5, 100.0),
     ("a", "discount_5_percent", 5.0, 0.03, 0.5, 100.0),
