@@ -275,10 +275,10 @@ def publish_pointer(run: DecisionRun) -> None:
     Records are appended, never replaced: each published run adds one small
     file, and the latest record names the run to read.
     """
-    pointer = run.spark.createDataFrame(
-        [(run.run_id, time.time_ns())], "run_id string, published_ns bigint"
+    pointer = run.spark.range(1).select(
+        F.lit(run.run_id).alias("run_id"), F.lit(time.time_ns()).cast("long").alias("published_ns")
     )
-    pointer.coalesce(1).write.mode("append").json(latest_pointer_path(run.spark, run.location, run.params))
+    pointer.write.mode("append").json(latest_pointer_path(run.spark, run.location, run.params))
 
 
 def latest_run_id(spark: SparkSession, location: str, params: DecisionParams) -> str | None:

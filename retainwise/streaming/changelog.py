@@ -98,8 +98,8 @@ def compact(
     tables, log = snapshot_folders(sink)
     path = f"{tables}/upto-{upto}-{uuid.uuid4().hex[:12]}"
     latest_rows(spark, sink, key, columns, schema, upto=upto).write.mode("errorifexists").parquet(path)
-    record = spark.createDataFrame([(upto, path)], f"{BATCH_ID} bigint, path string")
-    record.coalesce(1).write.mode("append").json(log)
+    record = spark.range(1).select(F.lit(upto).cast("long").alias(BATCH_ID), F.lit(path).alias("path"))
+    record.write.mode("append").json(log)
     return path
 
 
