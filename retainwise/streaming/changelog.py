@@ -62,12 +62,14 @@ def latest_rows(
     columns: Sequence[str],
     schema: str,
     upto: int | None = None,
+    use_snapshots: bool = True,
 ) -> DataFrame:
     """The current table: per key, the values written by the highest batch id.
 
-    Starts from the newest snapshot, if any, and reads only the batches after
-    it. `upto` limits the read to batches up to that id. `schema` is the DDL
-    of the result, used for an empty result when no batch has been written.
+    Starts from the newest snapshot, if any (and `use_snapshots`), and reads
+    only the batches after it. `upto` limits the read to batches up to that
+    id. `schema` is the DDL of the result, used for an empty result when no
+    batch has been written.
     """
     try:
         changes = spark.read.parquet(sink)
@@ -75,7 +77,7 @@ def latest_rows(
         return spark.createDataFrame([], schema)
     values = [c for c in columns if c not in key]
     rows = changes.select(*columns, F.col(BATCH_ID).cast("long").alias(BATCH_ID))
-    snap = latest_snapshot(spark, sink)
+    snap = latest_snapshot(spark, sink) if use_snapshots else None
     if snap is not None and (upto is None or snap[0] <= upto):
         snap_batch, snap_path = snap
         rows = rows.where(F.col(BATCH_ID) > snap_batch).unionByName(

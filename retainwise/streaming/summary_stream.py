@@ -4,11 +4,19 @@ The stream reads order files from a landing folder in arrival order. Copies
 of an order (equal order ids are copies) may arrive in any batch, and orders
 may arrive out of time order; neither may change the summary. So the query
 de-duplicates delivered orders by order id in the state store (no watermark:
-a copy can come arbitrarily late), joins each new order to its account's
-person from the static account table, and folds it into the per-person
-aggregate. The month set per person is bounded by the number of calendar
-months in the data, so its state stays small however many orders a person
-has.
+a copy can come arbitrarily late) and folds each new order into a summary
+per account (customer_id): order count, first and last delivery date, and
+the set of delivery months.
+
+The stream never touches the account table. Joining every micro-batch to it
+would scan (and, above the broadcast threshold, shuffle) all accounts per
+batch, so a batch would cost the size of the account table, not the size of
+the batch. Instead the person view is rolled up when it is read: the current
+per-account rows join the accounts once and are combined per person. Every
+order belongs to exactly one account, so sums, minima, maxima and the union
+of month sets per person equal the summary over the person's orders. The
+month set per account is bounded by the number of calendar months in the
+data, so state stays small however many orders an account has.
 """
 
 from __future__ import annotations
@@ -24,10 +32,12 @@ from retainwise.streaming.changelog import append_batch, compact_if_due, last_ba
 from retainwise.streaming.state import use_scalable_state_store
 
 PERSON = "customer_unique_id"
+ACCOUNT = "customer_id"
 SUMMARY_COLUMNS = (PERSON, "num_orders", "first_order_date", "last_order_date", "active_months")
-SUMMARY_SCHEMA = (
-    "customer_unique_id string, num_orders bigint, first_order_date date, "
-    "last_order_date date, active_months bigint"
+ACCOUNT_COLUMNS = (ACCOUNT, "num_orders", "first_order_date", "last_order_date", "months")
+ACCOUNT_SCHEMA = (
+    "customer_id string, num_orders bigint, first_order_date date, "
+    "last_order_date date, months array<date>"
 )
 COMPACT_EVERY = 64
 
@@ -40,30 +50,24 @@ def order_stream(spark: SparkSession, folder: str, glob: str = "shop_orders*.par
     return reader.parquet(folder)
 
 
-def summary_updates(orders: DataFrame, accounts: DataFrame, params: DecisionParams = DEFAULT_PARAMS) -> DataFrame:
-    """Streaming per-person summary; in update mode each batch emits the persons it changed."""
-    people = accounts.select("customer_id", PERSON)
+def account_updates(orders: DataFrame, params: DecisionParams = DEFAULT_PARAMS) -> DataFrame:
+    """Streaming per-account summary; in update mode each batch emits the accounts it changed."""
     delivered = (
         orders.where(F.col("order_status") == params.status)
-        .select("order_id", "customer_id", F.to_date("order_delivered_customer_date").alias("order_date"))
+        .select("order_id", ACCOUNT, F.to_date("order_delivered_customer_date").alias("order_date"))
         .dropDuplicates(["order_id"])
     )
-    return (
-        delivered.join(people, "customer_id")
-        .groupBy(PERSON)
-        .agg(
-            F.count(F.lit(1)).alias("num_orders"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.size(F.collect_set(F.trunc("order_date", "month"))).cast("long").alias("active_months"),
-        )
+    return delivered.groupBy(ACCOUNT).agg(
+        F.count(F.lit(1)).alias("num_orders"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.collect_set(F.trunc("order_date", "month")).alias("months"),
     )
 
 
 def run_summary_stream(
     spark: SparkSession,
     orders_folder: str,
-    accounts: DataFrame,
     table: str,
     checkpoint: str,
     *,
@@ -74,12 +78,12 @@ def run_summary_stream(
 ) -> None:
     """Process every order file not yet seen by `checkpoint`, then stop.
 
-    Every `compact_every` batches the current summary is written as a
-    snapshot, so reads of it stay proportional to the table, not its history.
+    Every `compact_every` batches the current per-account table is written as
+    a snapshot, so reads of it stay proportional to the table, not its history.
     """
     use_scalable_state_store(spark)
     query = (
-        summary_updates(order_stream(spark, orders_folder, glob, max_files), accounts, params)
+        account_updates(order_stream(spark, orders_folder, glob, max_files), params)
         .writeStream.outputMode("update")
         .foreachBatch(append_batch(table))
         .option("checkpointLocation", checkpoint)
@@ -87,12 +91,43 @@ def run_summary_stream(
         .start()
     )
     query.awaitTermination()
-    compact_if_due(spark, table, (PERSON,), SUMMARY_COLUMNS, SUMMARY_SCHEMA, last_batch_id(query), compact_every)
+    compact_if_due(spark, table, (ACCOUNT,), ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, last_batch_id(query), compact_every)
+
+
+def current_accounts(spark: SparkSession, table: str) -> DataFrame:
+    """The per-account summary as of the last completed batch."""
+    return latest_rows(spark, table, (ACCOUNT,), ACCOUNT_COLUMNS, ACCOUNT_SCHEMA)
 
 
-def current_summary(spark: SparkSession, table: str) -> DataFrame:
-    """The summary as of the last completed batch."""
-    return latest_rows(spark, table, (PERSON,), SUMMARY_COLUMNS, SUMMARY_SCHEMA)
+def current_summary(spark: SparkSession, table: str, accounts: DataFrame) -> DataFrame:
+    """The per-person summary as of the last completed batch, rolled up from the accounts.
+
+    Months are exploded and de-duplicated per (person, month) before the
+    per-person aggregate, so a person with many accounts or a long history
+    is pre-combined on the map side rather than gathered into one task.
+    Accounts without delivered orders and orders without an account drop,
+    as in the batch summary.
+    """
+    people = accounts.select(ACCOUNT, PERSON)
+    per_account = current_accounts(spark, table).join(people, ACCOUNT)
+    totals = per_account.groupBy(PERSON).agg(
+        F.sum("num_orders").alias("num_orders"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+    months = (
+        per_account.select(PERSON, F.explode("months").alias("month"))
+        .distinct()
+        .groupBy(PERSON)
+        .agg(F.count(F.lit(1)).alias("active_months"))
+    )
+    return totals.join(months, PERSON, "left").select(
+        PERSON,
+        F.col("num_orders").cast("long").alias("num_orders"),
+        "first_order_date",
+        "last_order_date",
+        F.coalesce(F.col("active_months"), F.lit(0)).cast("long").alias("active_months"),
+    )
 
 
 def customer_summary_stream(spark: SparkSession, location: str) -> DataFrame:
@@ -101,7 +136,6 @@ def customer_summary_stream(spark: SparkSession, location: str) -> DataFrame:
     Progress and the change table live under the output root, keyed by the
     location, so calling this again picks up only files that arrived since.
     """
-    table, checkpoint = stream_folders(output_root(spark), run_key(location, "customer_summary"))
-    accounts = read_table(spark, location, "buyer_accounts")
-    run_summary_stream(spark, location, accounts, table, checkpoint)
-    return current_summary(spark, table)
+    table, checkpoint = stream_folders(output_root(spark), run_key(location, "customer_summary_by_account"))
+    run_summary_stream(spark, location, table, checkpoint)
+    return current_summary(spark, table, read_table(spark, location, "buyer_accounts"))

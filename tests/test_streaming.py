@@ -59,17 +59,17 @@ def test_summary_stream_with_restarts_copies_and_late_rows(spark, data_dir, land
 
     deliver(files[0], "shop_orders-a.parquet")
     deliver(files[1], "shop_orders-b.parquet")
-    ss.run_summary_stream(spark, f"{landing}/inbox", accounts, table, checkpoint, max_files=1)
-    first = ss.current_summary(spark, table).count()
+    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, max_files=1)
+    first = ss.current_summary(spark, table, accounts).count()
     assert first > 0
     # A stop, then more files including a copy of the first one.
     deliver(files[2], "shop_orders-c.parquet")
     deliver(files[0], "shop_orders-d.parquet")
     deliver(files[3], "shop_orders-e.parquet")
-    ss.run_summary_stream(spark, f"{landing}/inbox", accounts, table, checkpoint, max_files=2)
+    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, max_files=2)
     # A restart with nothing new changes nothing.
-    ss.run_summary_stream(spark, f"{landing}/inbox", accounts, table, checkpoint)
-    got = ss.current_summary(spark, table)
+    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint)
+    got = ss.current_summary(spark, table, accounts)
     want = _batch_summary(spark, source)
     assert got.columns == want.columns
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
@@ -118,20 +118,25 @@ def test_snapshots_keep_the_current_table_and_prune_old_batches(spark, data_dir,
     for i, path in enumerate(files[:3]):
         os.link(path, f"{landing}/inbox/shop_orders-{i}.parquet")
     # One file per batch, a snapshot after every second batch.
-    ss.run_summary_stream(spark, f"{landing}/inbox", accounts, table, checkpoint, max_files=1, compact_every=2)
+    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, max_files=1, compact_every=2)
     first = cl.latest_snapshot(spark, table)
     assert first is not None and first[0] == 2
     for i, path in enumerate(files[3:], start=3):
         os.link(path, f"{landing}/inbox/shop_orders-{i}.parquet")
-    ss.run_summary_stream(spark, f"{landing}/inbox", accounts, table, checkpoint, max_files=1, compact_every=2)
+    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, max_files=1, compact_every=2)
     assert cl.latest_snapshot(spark, table)[0] == 4
-    got = ss.current_summary(spark, table)
+    got = ss.current_summary(spark, table, accounts)
     want = _batch_summary(spark, source)
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
-    # The same table read without snapshots, straight from every batch.
-    everything = cl.latest_rows(spark, table, ("customer_unique_id",), ss.SUMMARY_COLUMNS, ss.SUMMARY_SCHEMA, upto=4)
-    assert diff_rows([tuple(r) for r in everything.collect()], [tuple(r) for r in want.collect()]) is None
-    plan = got._jdf.queryExecution().executedPlan().toString()
+    # The per-account table read from the snapshot equals the one read from every batch.
+    snapped = ss.current_accounts(spark, table)
+    everything = cl.latest_rows(spark, table, ("customer_id",), ss.ACCOUNT_COLUMNS, ss.ACCOUNT_SCHEMA, use_snapshots=False)
+
+    def rows(df):
+        return [tuple(r)[:-1] + (tuple(sorted(r["months"])),) for r in df.collect()]
+
+    assert sorted(rows(snapped), key=str) == sorted(rows(everything), key=str)
+    plan = snapped._jdf.queryExecution().executedPlan().toString()
     assert "batch_id" in plan and "PartitionFilters: [isnotnull(batch_id" in plan.replace("\n", " ")
 
 
