@@ -3,8 +3,9 @@
 Stages are cached properties, so each is planned once per run and reused by
 the stages that depend on it. Stages that several later stages read are
 written as Parquet tables to the run's folder in the shared checkpoint
-location: delivered orders by person, the per-person summary, the order spine, the per-anchor aggregates, the per-anchor
-features and (for a published run) the option table. Writing cuts the
+location: delivered orders by person, the per-person summary, the order
+spine, the per-anchor aggregates and features, the allocation, the landscape
+ranking and (for a published run) the option table. Writing cuts the
 lineage there, so a lost executor re-reads a stored table instead of
 recomputing the history, and it gives exact row counts from file metadata
 for sizing the range-split ranking.
@@ -186,11 +187,19 @@ class DecisionRun:
 
     @cached_property
     def allocation(self) -> DataFrame:
-        return al.allocation(self.best, self.params.budget, n_rows=self.anchor_count)
+        """Stored allocation: the global ranking and the budget cut run once per run.
+
+        About twenty report, chart and check jobs read the allocation; without
+        storing it each would sort every anchor's best offer again.
+        """
+        return self.store.write("allocation", al.allocation(self.best, self.params.budget, n_rows=self.anchor_count))
 
     @cached_property
     def landscape(self) -> DataFrame:
-        return al.budget_landscape(self.ev, self.params.budget, n_rows=self.anchor_count)
+        """Stored landscape ranking, read by its curve, progress, cut-flag and export jobs."""
+        return self.store.write(
+            "budget_landscape", al.budget_landscape(self.ev, self.params.budget, n_rows=self.anchor_count)
+        )
 
     # ---- publishing --------------------------------------------------------
 

@@ -224,8 +224,7 @@ def run_decisions(spark: SparkSession, location: str, params: DecisionParams = D
         return run.published
     run.store.write("offer_costs", of.offer_costs_view(run.options))
     run.ev = run.store.write("expected_value", run.ev)
-    alloc = run.allocation
-    decisions = run.store.write("budget_decisions", alloc.select(*al.DECISION_COLUMNS, "allocation_rank"))
+    decisions = run.allocation
     export_csv(
         decisions,
         f"{run.folder}/exports/budget_decisions",
