@@ -37,6 +37,9 @@ JOBS = (
     "lift_sensitivity",
     "allocation_checks",
     "top_unselected",
+    "customer_summary_stream",
+    "order_totals_stream",
+    "input_validation",
 )
 
 
