@@ -102,31 +102,30 @@ def current_accounts(spark: SparkSession, table: str) -> DataFrame:
 def current_summary(spark: SparkSession, table: str, accounts: DataFrame) -> DataFrame:
     """The per-person summary as of the last completed batch, rolled up from the accounts.
 
-    Months are exploded and de-duplicated per (person, month) before the
-    per-person aggregate, so a person with many accounts or a long history
-    is pre-combined on the map side rather than gathered into one task.
-    Accounts without delivered orders and orders without an account drop,
-    as in the batch summary.
+    Each account's month set is exploded, with the account's order count on
+    its first month row only, then pre-aggregated per (person, month) and
+    aggregated per person: the same two-level shape as the batch summary. A
+    person with many accounts or a long history is pre-combined on the map
+    side rather than gathered into one task. Accounts without delivered
+    orders and orders without an account drop, as in the batch summary.
     """
     people = accounts.select(ACCOUNT, PERSON)
     per_account = current_accounts(spark, table).join(people, ACCOUNT)
-    totals = per_account.groupBy(PERSON).agg(
-        F.sum("num_orders").alias("num_orders"),
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"),
+    rows = per_account.select(
+        PERSON, "num_orders", "first_order_date", "last_order_date", F.posexplode_outer("months").alias("_pos", "month")
     )
-    months = (
-        per_account.select(PERSON, F.explode("months").alias("month"))
-        .distinct()
-        .groupBy(PERSON)
-        .agg(F.count(F.lit(1)).alias("active_months"))
+    # An account with no dated order has no months and gives one row with a NULL position.
+    once = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    by_month = rows.groupBy(PERSON, "month").agg(
+        F.sum(F.when(once, F.col("num_orders"))).alias("n"),
+        F.min("first_order_date").alias("first_d"),
+        F.max("last_order_date").alias("last_d"),
     )
-    return totals.join(months, PERSON, "left").select(
-        PERSON,
-        F.col("num_orders").cast("long").alias("num_orders"),
-        "first_order_date",
-        "last_order_date",
-        F.coalesce(F.col("active_months"), F.lit(0)).cast("long").alias("active_months"),
+    return by_month.groupBy(PERSON).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("num_orders"),
+        F.min("first_d").alias("first_order_date"),
+        F.max("last_d").alias("last_order_date"),
+        F.count("month").cast("long").alias("active_months"),
     )
 
 
