@@ -58,7 +58,8 @@ class DecisionRun:
         self.run_id = run_id or uuid.uuid4().hex[:16]
         self.key = run_key(location, params.digest())
         self.folder = f"{output_root(spark)}/runs/{self.key}/{self.run_id}"
-        self.store = StageStore(spark, self.folder)
+        # A new run id names a new folder, which this run owns.
+        self.store = StageStore(spark, self.folder, owned=run_id is None)
         self.published: DataFrame | None = None
         self.derived: dict[str, DataFrame] = {}
 

@@ -230,6 +230,7 @@ def run_decisions(spark: SparkSession, location: str, params: DecisionParams = D
         f"{run.folder}/exports/budget_decisions",
         order=[F.col("allocation_rank")],
         columns=al.DECISION_COLUMNS,
+        replace=run.store.owned,
     )
     run.publish_views()
     publish_pointer(run)
@@ -265,7 +266,7 @@ def reallocate(
         stored = DecisionRun(spark, location, params, run_id=run_id).store.read("expected_value")
     alloc = al.allocation(al.best_offers(stored), new_params.budget)
     folder = DecisionRun(spark, location, params, run_id=run_id).folder
-    target = StageStore(spark, _fresh(f"{folder}/reallocations"))
+    target = StageStore(spark, _fresh(f"{folder}/reallocations"), owned=True)
     return target.write(f"budget_{int(round(budget * 100))}", alloc.select(*al.ALLOCATE_COLUMNS))
 
 

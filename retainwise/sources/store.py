@@ -43,22 +43,26 @@ def run_key(location: str, params_digest: str) -> str:
 
 
 class StageStore:
-    """Writes and reads named stage tables under one root folder."""
+    """Writes and reads named stage tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `owned` says the folder was made for this run (a fresh, unique name): a
+    stage written again, say after a failed attempt in the same run, then
+    replaces the run's own earlier output. A store that is not owned, such as
+    the folder of an earlier run opened to read its stages, never replaces
+    anything: writing over an existing table there is an error.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, owned: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.owned = owned
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write stage `name` from `df` and return the stored table.
-
-        Stages are written once into a folder the run made for itself, so an
-        existing table at the path is an error rather than something to replace.
-        """
-        df.write.mode("errorifexists").parquet(self.path(name))
+        """Write stage `name` from `df` and return the stored table."""
+        df.write.mode("overwrite" if self.owned else "errorifexists").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame | None:

@@ -10,6 +10,7 @@ from retainwise.config import DEFAULT_PARAMS, DecisionParams, Offer
 from retainwise.operators.validation import input_validation
 from retainwise.sources.csv_io import export_csv, read_csv
 from retainwise.sources.raw import load_inputs
+from retainwise.sources.store import StageStore
 
 
 @pytest.mark.parametrize(
@@ -73,3 +74,16 @@ def test_csv_reader_takes_byte_order_mark_crlf_and_no_final_newline(spark, tmp_p
     (path / "part-0.csv").write_bytes(b"\xef\xbb\xbf" + text.encode("utf-8"))
     back = read_csv(spark, str(path), "product_category_name string, product_category_name_english string")
     assert sorted(map(tuple, back.collect())) == [("beleza_saude", "health_beauty"), ("cama_mesa", "bed_table")]
+
+
+def test_an_owned_store_rewrites_its_own_stage_and_a_reopened_one_refuses(spark, tmp_path):
+    first = spark.createDataFrame([(1,)], "x int")
+    second = spark.createDataFrame([(2,)], "x int")
+    own = StageStore(spark, str(tmp_path / "run"), owned=True)
+    own.write("stage", first)
+    # A second attempt of the same stage in the same run replaces the first.
+    assert [r.x for r in own.write("stage", second).collect()] == [2]
+    reopened = StageStore(spark, str(tmp_path / "run"))
+    with pytest.raises(Exception):
+        reopened.write("stage", first)
+    assert [r.x for r in reopened.read("stage").collect()] == [2]
