@@ -318,7 +318,9 @@ def decision_exports(spark: SparkSession, location: str) -> DataFrame:
         df, order, columns = tables[name]
         path = f"{root}/{name}"
         export_csv(df, path, order=order, columns=columns)
-        return name, spark.read.option("header", True).csv(path).count()
+        # Counted from the exported table, which reads the stored stages with
+        # almost no columns, rather than by parsing the written text again.
+        return name, df.count()
 
     # Every stage the exports read is planned above, on this thread; the
     # exports are independent jobs, submitted side by side.
