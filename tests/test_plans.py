@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from jobs_by_name import job
 
 from retainwise.config import DEFAULT_PARAMS
 from retainwise.operators import history as hi
-from retainwise.plans import jobs
+from retainwise.plans.reference_sql import reference_queries
 from retainwise.sources.raw import load_inputs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -16,12 +17,22 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["customer_order_summary", "order_spine", "expected_value", "best_offers", "budget_landscape", "ev_checks"],
+# Every job: those with SQL, and the learned and approximate ones.
+ALL_JOBS = sorted(
+    set(reference_queries())
+    | {
+        "learned_repurchase_probability",
+        "learned_probability_quality",
+        "learned_probability_calibration",
+        "selection_medians_approx",
+        "population_counts_approx",
+    }
 )
+
+
+@pytest.mark.parametrize("name", ALL_JOBS)
 def test_no_python_evaluation(spark, data_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    plan = _plan(job(name)(spark, f"{data_dir}/sf0.001"))
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
