@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from retainwise.operators.ranking import asc, desc, group_medians, running_totals, sort_columns
+from retainwise.operators.ranking import ROWS_PER_RANGE_CONF, asc, desc, group_medians, running_totals, sort_columns
 
 ORDER = (desc("score", nulls_last=True), asc("id"))
 
@@ -75,3 +75,17 @@ def test_group_medians_equal_a_brute_force_median(spark, n_ranges):
         lo, hi = values[(n - 1) // 2], values[n // 2]
         assert got[g] == lo + (hi - lo) * 0.5
     assert "nulls" not in got
+
+
+def test_range_size_comes_from_the_session_and_must_be_positive(spark):
+    df = spark.createDataFrame(_rows(500, 7), "id long, grp string, score double, amount long")
+    want = sorted(tuple(r) for r in _plain(df, ("grp",)).collect())
+    spark.conf.set(ROWS_PER_RANGE_CONF, "40")
+    try:
+        got = running_totals(df, ORDER, {"total": F.col("amount")}, partition_by=("grp",), position="pos")
+        assert sorted(tuple(r) for r in got.select("id", "pos", "total").collect()) == want
+        spark.conf.set(ROWS_PER_RANGE_CONF, "0")
+        with pytest.raises(ValueError):
+            running_totals(df, ORDER, {"total": F.col("amount")}, position="pos")
+    finally:
+        spark.conf.unset(ROWS_PER_RANGE_CONF)
