@@ -216,3 +216,47 @@ def budget_sweep(alloc: DataFrame, budgets: Sequence[float] = DEFAULT_SWEEP_BUDG
         from_micro(value).alias("total_net_ev"),
         F.try_divide(from_micro(value), from_micro(cost)).alias("roi"),
     )
+
+
+def selection_overlap(first: DataFrame, second: DataFrame, names: tuple[str, str] = ("first", "second")) -> DataFrame:
+    """How two allocations differ: anchors selected by both, by only one, with spend and value.
+
+    Each input is an allocation (anchor key, offer_cost, expected_value,
+    is_selected). The selected anchors of both meet in one full outer join on
+    the anchor key. One row per group (both, <first>_only, <second>_only)
+    gives the anchor count and, for each allocation, the cost and net value
+    it spends on those anchors (NULL where that allocation selects none of
+    them). Money is summed in whole millionths.
+    """
+    a_name, b_name = names
+
+    def chosen(alloc: DataFrame, tag: str) -> DataFrame:
+        return alloc.where(F.col("is_selected")).select(
+            *KEY,
+            F.lit(1).alias(f"_in_{tag}"),
+            to_micro(F.col("offer_cost")).alias(f"_cost_{tag}"),
+            to_micro(F.col("expected_value")).alias(f"_ev_{tag}"),
+        )
+
+    joined = chosen(first, "a").join(chosen(second, "b"), list(KEY), "full_outer")
+    in_a, in_b = F.col("_in_a").isNotNull(), F.col("_in_b").isNotNull()
+    group = F.when(in_a & in_b, F.lit("both")).when(in_a, F.lit(f"{a_name}_only")).otherwise(F.lit(f"{b_name}_only"))
+    per_group = joined.groupBy(group.alias("selection")).agg(
+        F.count(F.lit(1)).alias("n_anchors"),
+        F.sum("_cost_a").alias("_ca"),
+        F.sum("_ev_a").alias("_ea"),
+        F.sum("_cost_b").alias("_cb"),
+        F.sum("_ev_b").alias("_eb"),
+    )
+    grid = first.sparkSession.range(1).select(
+        F.explode(F.array(F.lit("both"), F.lit(f"{a_name}_only"), F.lit(f"{b_name}_only"))).alias("selection")
+    )
+    # Both sides have at most three rows.
+    return grid.join(F.broadcast(per_group), "selection", "left").select(
+        "selection",
+        F.coalesce(F.col("n_anchors"), F.lit(0)).cast("long").alias("n_anchors"),
+        from_micro(F.col("_ca")).alias(f"{a_name}_cost"),
+        from_micro(F.col("_ea")).alias(f"{a_name}_net_ev"),
+        from_micro(F.col("_cb")).alias(f"{b_name}_cost"),
+        from_micro(F.col("_eb")).alias(f"{b_name}_net_ev"),
+    )

@@ -24,6 +24,7 @@ ALL_JOBS = sorted(
         "learned_repurchase_probability",
         "learned_probability_quality",
         "learned_probability_calibration",
+        "learned_vs_band_selection",
         "selection_medians_approx",
         "population_counts_approx",
     }
