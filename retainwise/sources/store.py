@@ -10,7 +10,7 @@ metadata. The folder is the one the session names in `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import hashlib
-import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`, or the context's checkpoint dir.
 
-    A session in local mode with neither set gets a fresh scratch folder as its
-    checkpoint dir: one machine runs every task there, so its disk is shared.
-    A cluster session must name a folder every executor can reach.
+    With neither set, stages go to a folder in the session's SQL warehouse,
+    which every executor reaches as well.
     """
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not folder and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="retainwise-"))
-        folder = sc.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach"
-        )
-    return folder.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/retainwise_stages").rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a new folder of its own in the shared folder and return the stored table."""
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_key(location: str, params_digest: str) -> str:
