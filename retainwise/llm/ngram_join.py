@@ -22,7 +22,7 @@ Only pairs that are already connected are skipped, so the components are those
 of all links.
 
 Nulls and odd rows: texts without words link with nothing, not even each other;
-shorter texts are one shingle of all their words; repeated rows are equal sets;
+rows without an id are grouped but can't name a group, and always stay; shorter texts are one shingle of all their words; repeated rows are equal sets;
 an empty table gives an empty result.
 """
 
@@ -53,6 +53,9 @@ BROADCAST_ROWS = 1_000_000
 
 SMALLEST = 4
 
+#: Bytes of a shingle's hash that prefixes keep.
+STORED_BYTES = 6
+
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Per text: the sorted hashes of its distinct shingles."""
@@ -98,13 +101,13 @@ def common_shingles(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def signatures(rows: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per row (id, text_hash, text): the number of shingles, a key of the set, its prefix and its smallest hashes."""
+    """Per row (id, text_hash, text): the number of shingles, a key of the set, its prefix, its smallest hashes and how many it has by last byte."""
     shared = rows.sparkSession.sparkContext.broadcast(common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = shared.value
         for batch in batches:
-            n, keys, prefixes, smallest = [], [], [], []
+            n, keys, prefixes, smallest, counts = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 n.append(len(shingles))
                 keys.append(xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1)
@@ -114,15 +117,17 @@ def signatures(rows: DataFrame, common: np.ndarray, size: int, percent: int) ->
                 else:
                     ordered = shingles
                 least = -(-percent * len(shingles) // 100)
-                prefixes.append(ordered[: len(shingles) - least + 1].tobytes())
+                first = ordered[: len(shingles) - least + 1] >> np.uint64(16)
+                prefixes.append(first.view(np.uint8).reshape(-1, 8)[:, :STORED_BYTES].tobytes())
                 smallest.append(shingles[:SMALLEST].view(np.int64))
+                counts.append(np.minimum(np.bincount(shingles.view(np.uint8)[::8], minlength=256), 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_hash"), pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(prefixes, pa.binary()), pa.array(smallest, pa.list_(pa.int64()))],
-                ["id", "text_hash", "n", "key", "prefix", "smallest"],
+                [batch.column("id"), batch.column("text_hash"), pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(prefixes, pa.binary()), pa.array(smallest, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
+                ["id", "text_hash", "n", "key", "prefix", "smallest", "counts"],
             )
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"id {kind}, text_hash long, n long, key long, prefix binary, smallest array<long>")
+    return rows.mapInArrow(sign, f"id {kind}, text_hash long, n long, key long, prefix binary, smallest array<long>, counts binary")
 
 
 def postings(entries: DataFrame) -> DataFrame:
@@ -130,17 +135,19 @@ def postings(entries: DataFrame) -> DataFrame:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles = [np.frombuffer(x, np.int64) for x in batch.column("prefix").to_pylist()]
-            if not shingles:
+            if not batch.num_rows:
                 continue
-            sizes = np.array([len(x) for x in shingles])
+            prefixes = batch.column("prefix").to_pylist()
+            sizes = np.array([len(x) // STORED_BYTES for x in prefixes])
+            shingles = np.zeros((sizes.sum(), 8), np.uint8)
+            shingles[:, :STORED_BYTES] = np.frombuffer(b"".join(prefixes), np.uint8).reshape(-1, STORED_BYTES)
             of = pa.array(np.repeat(np.arange(len(sizes)), sizes))
             position = np.concatenate([np.arange(x) for x in sizes])
             left = batch.column("n").take(of).to_numpy() - position
-            columns = [pa.array(np.concatenate(shingles)), *[batch.column(c).take(of) for c in ("grp", "component", "n")], pa.array(left)]
-            yield from pa.Table.from_arrays(columns, ["shingle", "grp", "component", "n", "left"]).to_batches(100_000)
+            columns = [pa.array(shingles.view(np.int64)[:, 0]), batch.column("key").take(of), pa.array(left)]
+            yield from pa.Table.from_arrays(columns, ["shingle", "key", "left"]).to_batches(100_000)
 
-    return entries.select("prefix", "grp", "component", "n").mapInArrow(spread, "shingle long, grp long, component long, n long, left long")
+    return entries.select("prefix", "key", "n").mapInArrow(spread, "shingle long, key long, left long")
 
 
 def sendable(rows: DataFrame) -> DataFrame:
@@ -148,8 +155,26 @@ def sendable(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be similar by how many shingles their sets have of each last byte."""
+    counts = nodes.select("key", "counts")
+    both = pairs.join(counts.toDF("a", "counts_a"), "a").join(counts.toDF("b", "counts_b"), "b").select("a", "b", "counts_a", "counts_b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 256) for c in ("counts_a", "counts_b"))
+            most, every = np.minimum(a, b).sum(1, np.int64), a.sum(1, np.int64) + b.sum(1, np.int64)
+            # Counts stop at 255, which says nothing about such sets.
+            full = (a == 255).any(1) | (b == 255).any(1)
+            may = pa.array(full | ((100 + percent) * most >= percent * every))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(may)
+
+    return stored(both.mapInArrow(compare, "a long, b long"), "possible_pairs")
+
+
 def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of node keys whose texts are similar enough. `nodes` has the text_hash of each key."""
+    pairs = possible(pairs, nodes, percent)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     wanted = stored(nodes.select("key", "text_hash").join(wanted, "key"), "wanted_texts")
     found = texts.join(sendable(wanted), "text_hash").groupBy("key").agg(F.first("text").alias("text"))
@@ -177,11 +202,17 @@ def leader_pairs(nodes: DataFrame, percent: int) -> DataFrame:
     return stored(pairs.select(F.col("key").alias("a"), F.col("first.key").alias("b")).distinct(), "leader_pairs")
 
 
-def remaining_pairs(nodes: DataFrame, percent: int) -> DataFrame:
+def remaining_pairs(signed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different components that may be similar, by the prefixes of their groups."""
-    lists = postings(nodes.dropDuplicates(["grp", "component"]))
-    main = lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    lists = stored(lists.join(main.where("low < high").select("shingle"), "shingle"), "shared_shingles")
+    groups = nodes.groupBy("grp", "component").agg(F.min(F.struct("key", "id", "n")).alias("first")).select("grp", "component", "first.*")
+    groups = stored(groups, "prefix_groups")
+    firsts = sendable(groups.select(F.col("key").alias("of_key"), F.col("id").alias("of_id")))
+    entries = signed.join(firsts, (F.col("key") == F.col("of_key")) & F.col("id").eqNullSafe(F.col("of_id")), "left_semi")
+    # Dealt out once, for counting and for the join.
+    lists = postings(entries).repartition("shingle")
+    shared = lists.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    lists = stored(lists.join(shared.select("shingle"), "shingle"), "shared_shingles")
+    lists = lists.join(groups.drop("id"), "key")
     sizes = lists.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     main = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component"))["component"].alias("main"))
     lists = lists.join(main, "shingle")
@@ -202,14 +233,17 @@ def remaining_pairs(nodes: DataFrame, percent: int) -> DataFrame:
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE, percent: int = MIN_PERCENT) -> DataFrame:
     """Per document: id, text_hash, n_shingles and component_id, the smallest id that links lead to."""
     rows = docs.select(F.col(id_col).alias("id"), text_of(F.col(text_col)).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    signed = stored(signatures(rows, common_shingles(rows, size), size, percent), "shingle_sets")
-    nodes = signed.where("n > 0").drop("id").dropDuplicates(["key"]).withColumn("grp", F.xxhash64("n", "prefix"))
-    light = stored(nodes.drop("prefix"), "distinct_sets")
+    signed = signatures(rows, common_shingles(rows, size), size, percent)
+    signed = stored(signed.withColumn("grp", F.xxhash64("n", "prefix")), "shingle_sets")
+    nodes = signed.where("n > 0").groupBy("key").agg(
+        F.min(F.struct("id", "text_hash")).alias("row"), *[F.first(c).alias(c) for c in ("n", "grp", "smallest", "counts")]
+    )
+    nodes = stored(nodes.select("key", "row.*", "n", "grp", "smallest", "counts"), "distinct_sets")
     texts = rows.select("text_hash", "text")
-    links = linked(leader_pairs(light, percent), light, texts, size, percent)
+    links = linked(leader_pairs(nodes, percent), nodes, texts, size, percent)
     joined = stored(components(links), "components")
-    nodes = nodes.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    more = linked(remaining_pairs(nodes, percent), light, texts, size, percent)
+    grown = nodes.select("key", "id", "n", "grp").join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    more = linked(remaining_pairs(signed, stored(grown, "grown_sets"), percent), nodes, texts, size, percent)
     if not more.isEmpty():
         joined = stored(components(joined.toDF("a", "b").union(more)), "components")
     named = signed.select("id", "text_hash", "n", "key").join(joined.withColumnRenamed("node", "key"), "key", "left")
