@@ -6,13 +6,13 @@ put in one order. Shingles that many documents share come last in that order,
 so they hardly ever make candidates.
 
 1. Each task reports the shingles that are common within it. One that is common
-   in the corpus is common in some task, so none is missed, and at most
-   `MOST_COMMON` of them can be.
+   in the corpus is common in some task. The `MOST_COMMON` most frequent of them
+   are sent to all tasks; the choice affects only the number of candidates.
 2. Each document gives its set's size, a key of the set and the prefix. Documents
    with equal sets are one node from here on.
 3. Nodes that share a size and prefix, or one of their smallest hashes, are
-   compared with one leader each. This joins large groups of near copies in as
-   many comparisons as they have members.
+   compared with one leader each, a few times with other leaders. This joins large
+   groups of near copies in a few comparisons for each member.
 4. Nodes of one group and one component so far share an entry in the lists of
    documents by prefix shingle. In each list, entries outside its main component
    meet all others; pairs that sizes or positions rule out go; the groups left
@@ -45,7 +45,7 @@ SHINGLE = 4
 MIN_PERCENT = 85
 
 #: Shingles that can be called common, and those that a task counts at once.
-MOST_COMMON = 1 << 20
+MOST_COMMON = 1 << 21
 COUNTED = 1 << 22
 
 #: Keys are sent to every task up to this many (8 bytes each); beyond it both sides are shuffled.
@@ -53,6 +53,9 @@ BROADCAST_ROWS = 1_000_000
 
 SMALLEST = 4
 
+#: How often nodes are compared with leaders before all remaining pairs are.
+TURNS = 2
+
 #: Bytes of a shingle's hash that prefixes keep.
 STORED_BYTES = 6
 
@@ -71,7 +74,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def common_shingles(rows: DataFrame, size: int) -> np.ndarray:
-    """Hashes of the shingles that more than 1 / MOST_COMMON of all shingles are, sorted."""
+    """Hashes of the most frequent shingles, at most MOST_COMMON, sorted."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -80,10 +83,7 @@ def common_shingles(rows: DataFrame, size: int) -> np.ndarray:
             every = np.concatenate(held)
             shingles, n = np.unique(every, return_counts=True)
             often = n >= max(2, len(every) // MOST_COMMON)
-            # The row without a shingle counts them all.
-            return pa.RecordBatch.from_arrays(
-                [pa.array([*shingles[often].view(np.int64), None], pa.int64()), pa.array([*n[often], len(every)], pa.int64())], ["shingle", "n"]
-            )
+            return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
         for batch in batches:
             for shingles in shingle_sets(batch.column("text"), size):
@@ -95,39 +95,48 @@ def common_shingles(rows: DataFrame, size: int) -> np.ndarray:
             yield counts()
 
     counts = stored(rows.select("text").mapInArrow(local, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "common_shingles")
-    every = counts.where("shingle is null").agg(F.sum("n")).first()[0] or 0
-    often = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= max(8, every // MOST_COMMON + 1)))
+    # The lowest count from which on they are few enough; a count has one row here, however many shingles have it.
+    least, held = 2, 0
+    for row in counts.groupBy("n").agg(F.count("*").alias("shingles")).orderBy(F.desc("n")).toLocalIterator():
+        held += row["shingles"]
+        if held > MOST_COMMON:
+            least = row["n"] + 1
+            break
+    often = counts.where(F.col("n") >= least)
     return np.sort(often.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
 
 
 def signatures(rows: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per row (id, text_hash, text): the number of shingles, a key of the set, its prefix, its smallest hashes and how many it has by last byte."""
+    """Per row (id, text_hash, text): the number of shingles, a key of the set, its prefix, its smallest hashes,
+    how many it has by last byte and how many aren't common."""
     shared = rows.sparkSession.sparkContext.broadcast(common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = shared.value
         for batch in batches:
-            n, keys, prefixes, smallest, counts = [], [], [], [], []
+            n, keys, prefixes, smallest, counts, n_rare = [], [], [], [], [], []
             for shingles in shingle_sets(batch.column("text"), size):
                 n.append(len(shingles))
                 keys.append(xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1)
                 if len(last):
                     rare = last[np.minimum(np.searchsorted(last, shingles), len(last) - 1)] != shingles
                     ordered = np.concatenate([shingles[rare], shingles[~rare]])
+                    n_rare.append(int(rare.sum()))
                 else:
                     ordered = shingles
+                    n_rare.append(len(shingles))
                 least = -(-percent * len(shingles) // 100)
                 first = ordered[: len(shingles) - least + 1] >> np.uint64(16)
                 prefixes.append(first.view(np.uint8).reshape(-1, 8)[:, :STORED_BYTES].tobytes())
                 smallest.append(shingles[:SMALLEST].view(np.int64))
                 counts.append(np.minimum(np.bincount(shingles.view(np.uint8)[::8], minlength=256), 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_hash"), pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(prefixes, pa.binary()), pa.array(smallest, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-                ["id", "text_hash", "n", "key", "prefix", "smallest", "counts"],
+                [batch.column("id"), batch.column("text_hash"), pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(prefixes, pa.binary()), pa.array(smallest, pa.list_(pa.int64())), pa.array(counts, pa.binary()), pa.array(n_rare, pa.int64())],
+                ["id", "text_hash", "n", "key", "prefix", "smallest", "counts", "rare"],
             )
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"id {kind}, text_hash long, n long, key long, prefix binary, smallest array<long>, counts binary")
+    return rows.mapInArrow(sign, f"id {kind}, text_hash long, n long, key long, prefix binary, smallest array<long>, counts binary, rare long")
 
 
 def postings(entries: DataFrame) -> DataFrame:
@@ -192,14 +201,21 @@ def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, perc
     return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "links")
 
 
-def leader_pairs(nodes: DataFrame, percent: int) -> DataFrame:
-    """Each node with the smallest node that shares its size and prefix or one of its smallest hashes."""
+def leader_pairs(nodes: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Each node with a leader that shares its size and prefix or one of its smallest hashes, if not yet connected.
+
+    The first leaders are those with the fewest rare shingles: the text that near copies come from has none of
+    their changes. Every further turn has other leaders.
+    """
     buckets = F.array_append("smallest", F.xxhash64("grp"))
-    rows = nodes.select("key", "n", F.explode(buckets).alias("bucket"))
-    leaders = rows.groupBy("bucket").agg(F.min(F.struct("key", "n")).alias("first"), F.count("*").alias("members")).where("members > 1")
-    pairs = rows.join(leaders, "bucket").where(F.col("key") != F.col("first.key"))
+    rows = nodes.select("key", "component", "n", "rare", F.explode(buckets).alias("bucket"))
+    rank = F.xxhash64("key", F.lit(turn)) if turn else F.col("rare")
+    leader = F.min(F.struct(rank.alias("rank"), "key", "component", "n")).alias("first")
+    leaders = rows.groupBy("bucket").agg(leader, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    pairs = rows.join(leaders, "bucket").where(F.col("component") != F.col("first.component"))
     pairs = pairs.where(100 * F.least("n", "first.n") >= percent * F.greatest("n", "first.n"))
-    return stored(pairs.select(F.col("key").alias("a"), F.col("first.key").alias("b")).distinct(), "leader_pairs")
+    pairs = pairs.select(F.greatest("key", "first.key").alias("a"), F.least("key", "first.key").alias("b"))
+    return stored(pairs.distinct(), "leader_pairs")
 
 
 def remaining_pairs(signed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -236,16 +252,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     signed = signatures(rows, common_shingles(rows, size), size, percent)
     signed = stored(signed.withColumn("grp", F.xxhash64("n", "prefix")), "shingle_sets")
     nodes = signed.where("n > 0").groupBy("key").agg(
-        F.min(F.struct("id", "text_hash")).alias("row"), *[F.first(c).alias(c) for c in ("n", "grp", "smallest", "counts")]
+        F.min(F.struct("id", "text_hash")).alias("row"), *[F.first(c).alias(c) for c in ("n", "grp", "smallest", "counts", "rare")]
     )
-    nodes = stored(nodes.select("key", "row.*", "n", "grp", "smallest", "counts"), "distinct_sets")
+    nodes = stored(nodes.select("key", "row.*", "n", "grp", "smallest", "counts", "rare"), "distinct_sets")
     texts = rows.select("text_hash", "text")
-    links = linked(leader_pairs(nodes, percent), nodes, texts, size, percent)
-    joined = stored(components(links), "components")
-    grown = nodes.select("key", "id", "n", "grp").join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    more = linked(remaining_pairs(signed, stored(grown, "grown_sets"), percent), nodes, texts, size, percent)
-    if not more.isEmpty():
-        joined = stored(components(joined.toDF("a", "b").union(more)), "components")
+    grown, joined = nodes.withColumn("component", F.col("key")), None
+    for turn in range(TURNS + 1):
+        pairs = leader_pairs(grown, percent, turn) if turn < TURNS else remaining_pairs(signed, grown, percent)
+        links = linked(pairs, nodes, texts, size, percent)
+        if joined is None or not links.isEmpty():
+            edges = links if joined is None else links.union(joined.toDF("a", "b"))
+            joined = stored(components(edges), "components")
+            grown = nodes.join(joined.withColumnRenamed("node", "key"), "key", "left")
+            grown = stored(grown.select("key", "id", "n", "grp", "smallest", "rare", F.coalesce("component", "key").alias("component")), "grown_sets")
     named = signed.select("id", "text_hash", "n", "key").join(joined.withColumnRenamed("node", "key"), "key", "left")
     named = stored(named.withColumn("component", F.coalesce("component", "key")), "named_components")
     first = named.where("n > 0").groupBy("component").agg(F.min("id").alias("first"))
