@@ -11,9 +11,10 @@ Each task writes its part under a name of its own and renames it when it is
 whole, so a task that is run again leaves the same files. The folder must be
 mounted at the same path on every machine.
 
-Texts are cut at ASCII white space, and equal pieces are encoded once while a
-task remembers them. This is exact for tokenizers that never join characters
-across white space and drop it, such as word-level BPE.
+Texts are cut at ASCII white space and before punctuation, and equal pieces are
+encoded once while a task remembers them. This is exact for tokenizers that
+ignore case, drop white space and never join letters with punctuation, such as
+the word-level BPE that is the default.
 
 Nulls and odd rows: a null or empty text is a document of the end id alone; rows
 without an id come first; rows that repeat an id are ordered by their text; an
@@ -23,6 +24,7 @@ empty table gives no files and an empty result.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -42,12 +44,25 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 #: Distinct pieces that a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 
 NO_ID = np.iinfo(np.int64).min
 PARTS = "part int, path string, documents long, tokens long, width int"
 
 
+ONE_SPACE = bytes(0x20 if i in range(0x09, 0x0E) else i for i in range(256))
+LOWER_CASE = ONE_SPACE.lower()
+MARKS = re.compile(rb"(?<=[a-z0-9])(?=[.,!?;:])")
+
+
+def cut(text: str) -> list[bytes]:
+    """Pieces of the text that have the same ids on their own: cut at white space and before marks that follow a letter."""
+    raw = text.encode()
+    # In lower case, a text might spell a special token that it doesn't have.
+    raw = raw.translate(ONE_SPACE if b"<|" in raw else LOWER_CASE)
+    return MARKS.sub(b" ", raw).split()
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once."""
 
@@ -60,17 +75,17 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number: dict[bytes, int] = {}
         self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id, and the number of ids of each text."""
         if len(self.number) > REMEMBERED:
             self.forget()
-        pieces = [text.translate(SPACES).split(" ") for text in texts]
+        pieces = [cut(text) for text in texts]
         new = {p for own in pieces for p in own if p not in self.number}
         if new:
-            new_ids = [e.ids for e in self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)]
+            new_ids = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             ends = self.begins[-1] + np.cumsum([len(x) for x in new_ids])
             self.begins = np.concatenate([self.begins, ends])
@@ -85,7 +100,6 @@ class PieceEncoder:
         return np.insert(ids, last, end_id), np.diff(last, prepend=0) + 1
 
 
-SPACES = {i: " " for i in range(0x09, 0x0E)}
 _encoders: dict[int, PieceEncoder] = {}
 
 

@@ -31,7 +31,7 @@ def test_files_hold_what_the_tokenizer_gives(spark, data_dir, corpus, name):
 
 
 def test_odd_texts(documents, tmp_path, monkeypatch):
-    texts = [None, "", " ", "a b\x0bc\x1cd\x85e", "e ́x ́", "ΣΑΣ Σ", "<|endoftext|> x<|endoftext|>y", "don't 'S", "x" * 5000, "a\n\n b\r\n", "İ ſ 123 4٣"]
+    texts = [None, "", " ", "a b\x0bc\x1cd\x85e", "e ́x ́", "ΣΑΣ Σ", "<|endoftext|> x<|endoftext|>y", "don't 'S", "x" * 5000, "a\n\n b\r\n", "İ ſ 123 4٣", "a.'s b!?'t é., x,y;Z3:4 <|ENDOFTEXT|> A.\u0301 ».x", "<|StartOfText|>"]
     rows = [(i - 3, t, "s") for i, t in enumerate(texts)] + [(None, "none", "s"), (2, "again", "s"), (2, "again", "s")]
     monkeypatch.setattr(token_files, "REMEMBERED", 3)
     docs = documents(rows)
