@@ -27,7 +27,7 @@ from retainwise.operators import allocation as al
 from retainwise.operators import features as fe
 from retainwise.operators import history as hi
 from retainwise.operators import offers as of
-from retainwise.sources.raw import RawInputs, load_inputs
+from retainwise.sources.raw import SCHEMAS, RawInputs, load_inputs
 from retainwise.sources.store import StageStore, run_key, shared_folder
 
 OUTPUT_DIR_CONF = "spark.retainwise.outputDir"
@@ -65,6 +65,10 @@ class DecisionRun:
 
     # ---- customer history -------------------------------------------------
 
+    @cached_property
+    def inputs_digest(self) -> str:
+        return inputs_digest(self.spark, self.location)
+
     @cached_property
     def delivered_rows(self) -> DataFrame:
         return hi.delivered_orders(self.inputs.orders, self.params)
@@ -243,9 +247,15 @@ _RUNS: OrderedDict[tuple, DecisionRun] = OrderedDict()
 _MAX_RUNS = 8
 
 
-def input_files(inputs: RawInputs) -> tuple[str, ...]:
-    """The files behind the raw tables, as listed by Spark's file index (no job runs)."""
-    return tuple(sorted({f for df in (inputs.orders, inputs.accounts, inputs.lines) for f in df.inputFiles()}))
+def inputs_digest(spark: SparkSession, location: str) -> str:
+    """A digest of the path, size and modification time of every file behind the raw tables.
+
+    Spark lists the files and sums them up to one row; their contents are not read.
+    """
+    paths = [f"{location.rstrip('/')}/{name}.parquet" for name in SCHEMAS]
+    files = spark.read.format("binaryFile").load(paths)
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}-{(row[1] or 0) % 2**64:016x}"
 
 
 def shared_run(spark: SparkSession, location: str, params: DecisionParams = DEFAULT_PARAMS) -> DecisionRun:
@@ -253,20 +263,21 @@ def shared_run(spark: SparkSession, location: str, params: DecisionParams = DEFA
 
     Jobs that read the same tables with the same parameters share one run, so
     the spine, the per-anchor aggregates and the features are written once
-    per session instead of once per job. Any change to the list of input
-    files gives a new run.
+    per session instead of once per job. An input file that is added, removed
+    or replaced gives a new run.
     """
-    inputs = load_inputs(spark, location)
+    digest = inputs_digest(spark, location)
     key = (
         spark.sparkContext.applicationId,
         output_root(spark),
         location.rstrip("/"),
         params.digest(),
-        input_files(inputs),
+        digest,
     )
     run = _RUNS.get(key)
     if run is None:
-        run = DecisionRun(spark, location, params, inputs=inputs)
+        run = DecisionRun(spark, location, params)
+        run.inputs_digest = digest
         _RUNS[key] = run
         while len(_RUNS) > _MAX_RUNS:
             _RUNS.popitem(last=False)
@@ -275,12 +286,12 @@ def shared_run(spark: SparkSession, location: str, params: DecisionParams = DEFA
     return run
 
 
-def latest_pointer_path(spark: SparkSession, location: str, params: DecisionParams) -> str:
-    return f"{output_root(spark)}/runs/{run_key(location, params.digest())}/published"
+def latest_pointer_path(spark: SparkSession, location: str, params: DecisionParams, digest: str) -> str:
+    return f"{output_root(spark)}/runs/{run_key(location, params.digest())}/published/inputs-{digest}"
 
 
 def publish_pointer(run: DecisionRun) -> None:
-    """Record that this run's stages are complete for its (location, params) key.
+    """Record that this run's stages are complete for its location, parameters and input files.
 
     Records are appended, never replaced: each published run adds one small
     file, and the latest record names the run to read.
@@ -288,12 +299,12 @@ def publish_pointer(run: DecisionRun) -> None:
     pointer = run.spark.range(1).select(
         F.lit(run.run_id).alias("run_id"), F.lit(time.time_ns()).cast("long").alias("published_ns")
     )
-    pointer.write.mode("append").json(latest_pointer_path(run.spark, run.location, run.params))
+    pointer.write.mode("append").json(latest_pointer_path(run.spark, run.location, run.params, run.inputs_digest))
 
 
 def latest_run_id(spark: SparkSession, location: str, params: DecisionParams) -> str | None:
-    """The run id of the last published run for this key, read eagerly (one row)."""
-    path = latest_pointer_path(spark, location, params)
+    """The run id of the last published run over the present input files, read eagerly (one row)."""
+    path = latest_pointer_path(spark, location, params, inputs_digest(spark, location))
     try:
         records = spark.read.schema("run_id string, published_ns bigint").json(path)
         rows = records.orderBy(F.col("published_ns").desc(), F.col("run_id").desc()).take(1)

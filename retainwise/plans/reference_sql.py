@@ -65,14 +65,11 @@ REFERENCE_JOBS: dict[str, str] = {
     "delivered_orders": "st_delivered_orders",
     "customer_order_summary": "st_customer_order_summary",
     "customer_facts": "st_customer_facts",
-    "recency_buckets": "st_recency_buckets",
-    "churn_labels": "st_churn_labels",
     "order_totals": "st_order_totals",
     "order_spine": "st_order_spine",
     "avg_order_value": "st_avg_order_value",
     "next_order_value": "st_next_order_value",
     "avg_next_order_value": "st_avg_next_order_value",
-    "order_freight_buckets": "st_order_freight_buckets",
     "anchors": "st_anchors",
     "freight_at_anchor": "st_freight_at_anchor",
     "outcomes_60d": "st_outcomes_60d",
@@ -80,9 +77,9 @@ REFERENCE_JOBS: dict[str, str] = {
     "customer_baseline": "st_customer_baseline",
     "value_at_anchor": "st_value_at_anchor",
     "anchor_features": "st_anchor_features",
-    "offer_costs": "st_offer_costs",
+    "offer_costs": "st_anchor_options",
     "lift_assumptions": "st_lift_assumptions",
-    "offer_probabilities": "st_offer_probabilities",
+    "offer_probabilities": "st_option_chances",
     "expected_value": "st_expected_value",
     "best_offers": "st_best_offers",
     "allocate_budget": "st_allocate_budget",

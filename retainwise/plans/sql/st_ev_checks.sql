@@ -7,7 +7,7 @@ WITH m AS (
          COUNT(*) FILTER (WHERE offer_type = 'no_offer' AND (abs(expected_value) > {tolerance}
                           OR abs(offer_cost) > {tolerance} OR abs(delta_p) > {tolerance})) AS bad,
          COUNT(DISTINCT p0_60d_final) AS n_p0, MIN(p0_60d_final) AS min_p0, MAX(p0_60d_final) AS max_p0,
-         (SELECT COUNT(*) FROM st_offer_costs) AS cost_rows
+         (SELECT COUNT(*) FROM st_anchor_options) AS cost_rows
   FROM st_expected_value),
 per AS (
   SELECT offer_type, MIN(expected_value) AS lo, AVG(expected_value) AS mean, MAX(expected_value) AS hi,

@@ -5,8 +5,8 @@ o AS (
          c.expected_order_value_safe AS v,
          p.assumed_lift * s.lift_scale AS lift,
          p.p0_60d_final + p.assumed_lift * s.lift_scale AS raw
-  FROM st_offer_probabilities p
-  JOIN st_offer_costs c
+  FROM st_option_chances p
+  JOIN st_anchor_options c
     ON c.customer_unique_id = p.customer_unique_id AND c.anchor_date = p.anchor_date AND c.offer_type = p.offer_type
   CROSS JOIN scales s
   WHERE p.offer_type <> 'no_offer'),

@@ -43,11 +43,11 @@ COMPACT_EVERY = 64
 
 
 def order_stream(spark: SparkSession, folder: str, glob: str = "shop_orders*.parquet", max_files: int | None = None) -> DataFrame:
-    """Order files arriving in `folder` (names matching `glob`), read with the declared schema."""
-    reader = spark.readStream.schema(ddl(SHOP_ORDERS_SCHEMA)).option("pathGlobFilter", glob)
+    """Order files arriving in `folder` (single files or folders of part files matching `glob`), read with the declared schema."""
+    reader = spark.readStream.schema(ddl(SHOP_ORDERS_SCHEMA))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 
 def account_updates(orders: DataFrame, params: DecisionParams = DEFAULT_PARAMS) -> DataFrame:

@@ -23,11 +23,11 @@ COMPACT_EVERY = 64
 
 
 def line_stream(spark: SparkSession, folder: str, glob: str = "order_lines*.parquet", max_files: int | None = None) -> DataFrame:
-    """Order-line files arriving in `folder` (names matching `glob`), read with the declared schema."""
-    reader = spark.readStream.schema(ddl(ORDER_LINES_SCHEMA)).option("pathGlobFilter", glob)
+    """Order-line files arriving in `folder` (single files or folders of part files matching `glob`), read with the declared schema."""
+    reader = spark.readStream.schema(ddl(ORDER_LINES_SCHEMA))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 
 def totals_updates(lines: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ RESELLER = "reseller-made-up-for-test"
 
 JOBS = (
     "customer_order_summary",
-    "churn_labels",
     "order_spine",
     "next_order_value",
     "avg_next_order_value",
