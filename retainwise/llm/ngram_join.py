@@ -77,22 +77,28 @@ def common_shingles(rows: DataFrame, size: int) -> np.ndarray:
     """Hashes of the most frequent shingles, at most MOST_COMMON, sorted."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        every, used = np.empty(COUNTED, np.uint64), 0
 
-        def counts() -> pa.RecordBatch:
-            every = np.concatenate(held)
-            shingles, n = np.unique(every, return_counts=True)
-            often = n >= max(2, len(every) // MOST_COMMON)
-            return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+        def counts(shingles: np.ndarray) -> pa.RecordBatch:
+            shingles.sort()
+            least = max(2, len(shingles) // MOST_COMMON)
+            # Equal shingles are neighbours: one counts if it has `least` places, the first of which names it.
+            repeated = np.flatnonzero(shingles[least - 1 :] == shingles[: len(shingles) - least + 1])
+            often = np.unique(shingles[repeated])
+            n = np.searchsorted(shingles, often, "right") - np.searchsorted(shingles, often)
+            return pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
         for batch in batches:
             for shingles in shingle_sets(batch.column("text"), size):
-                held.append(shingles)
-                if len(held) % 1024 == 0 and sum(map(len, held)) >= COUNTED:
-                    yield counts()
-                    held = []
-        if held:
-            yield counts()
+                if used and used + len(shingles) > COUNTED:
+                    yield counts(every[:used])
+                    used = 0
+                if len(shingles) <= COUNTED:
+                    every[used : used + len(shingles)] = shingles
+                    used += len(shingles)
+                # A longer set has no repeats, so it alone makes no shingle common.
+        if used:
+            yield counts(every[:used])
 
     counts = stored(rows.select("text").mapInArrow(local, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "common_shingles")
     # The lowest count from which on they are few enough; a count has one row here, however many shingles have it.
@@ -140,7 +146,7 @@ def signatures(rows: DataFrame, common: np.ndarray, size: int, percent: int) ->
 
 
 def postings(entries: DataFrame) -> DataFrame:
-    """A row for each shingle of each entry's prefix, with its position."""
+    """A row for each shingle of each entry's prefix: the entry's group and component, its size and how many shingles are left."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,11 +158,11 @@ def postings(entries: DataFrame) -> DataFrame:
             shingles[:, :STORED_BYTES] = np.frombuffer(b"".join(prefixes), np.uint8).reshape(-1, STORED_BYTES)
             of = pa.array(np.repeat(np.arange(len(sizes)), sizes))
             position = np.concatenate([np.arange(x) for x in sizes])
-            left = batch.column("n").take(of).to_numpy() - position
-            columns = [pa.array(shingles.view(np.int64)[:, 0]), batch.column("key").take(of), pa.array(left)]
-            yield from pa.Table.from_arrays(columns, ["shingle", "key", "left"]).to_batches(100_000)
+            n = batch.column("n").take(of)
+            columns = [pa.array(shingles.view(np.int64)[:, 0]), batch.column("grp").take(of), batch.column("component").take(of), n.cast(pa.int32()), pa.array((n.to_numpy() - position).astype(np.int32))]
+            yield from pa.Table.from_arrays(columns, ["shingle", "grp", "component", "n", "left"]).to_batches(100_000)
 
-    return entries.select("prefix", "key", "n").mapInArrow(spread, "shingle long, key long, left long")
+    return entries.select("prefix", "grp", "component", "n").mapInArrow(spread, "shingle long, grp long, component long, n int, left int")
 
 
 def sendable(rows: DataFrame) -> DataFrame:
@@ -220,15 +226,13 @@ def leader_pairs(nodes: DataFrame, percent: int, turn: int) -> DataFrame:
 
 def remaining_pairs(signed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different components that may be similar, by the prefixes of their groups."""
-    groups = nodes.groupBy("grp", "component").agg(F.min(F.struct("key", "id", "n")).alias("first")).select("grp", "component", "first.*")
-    groups = stored(groups, "prefix_groups")
-    firsts = sendable(groups.select(F.col("key").alias("of_key"), F.col("id").alias("of_id")))
-    entries = signed.join(firsts, (F.col("key") == F.col("of_key")) & F.col("id").eqNullSafe(F.col("of_id")), "left_semi")
-    # Dealt out once, for counting and for the join.
+    groups = nodes.groupBy("grp", "component").agg(F.min(F.struct("key", "id")).alias("first"))
+    groups = stored(groups.select("component", F.col("first.key").alias("of_key"), F.col("first.id").alias("of_id")), "prefix_groups")
+    entries = signed.join(sendable(groups), (F.col("key") == F.col("of_key")) & F.col("id").eqNullSafe(F.col("of_id")))
+    # Dealt out once, for counting and for the join. Lists within one component have no pairs left.
     lists = postings(entries).repartition("shingle")
-    shared = lists.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    shared = lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     lists = stored(lists.join(shared.select("shingle"), "shingle"), "shared_shingles")
-    lists = lists.join(groups.drop("id"), "key")
     sizes = lists.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     main = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component"))["component"].alias("main"))
     lists = lists.join(main, "shingle")
@@ -237,7 +241,7 @@ def remaining_pairs(signed: DataFrame, nodes: DataFrame, percent: int) -> DataFr
     two = lists.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in names])
     # A pair outside the main component would come twice; its smaller component comes first.
     once = (F.col("component_b") == F.col("main")) | (F.col("component_a") < F.col("component_b"))
-    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    enough = (100 + percent) * F.least("left_a", "left_b").cast("long") >= percent * (F.col("n_a").cast("long") + F.col("n_b"))
     pairs = one.join(two, "shingle").where((F.col("component_a") != F.col("component_b")) & once & enough)
     pairs = pairs.select("grp_a", "component_a", "grp_b", "component_b").distinct()
     members = nodes.select("grp", "component", "key")

@@ -18,7 +18,7 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 LETTERS_AND_DIGITS = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 
 #: Texts are hashed in pieces of about this many bytes; a longer text is a piece of its own.
-PIECE = 1 << 21
+PIECE = 1 << 19
 
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
