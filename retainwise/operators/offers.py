@@ -72,6 +72,12 @@ def offer_costs(features: DataFrame, params: DecisionParams) -> DataFrame:
     return safe.select("*", F.inline(_options(params)))
 
 
+def expected_options(features: DataFrame, params: DecisionParams) -> DataFrame:
+    """Every anchor with every offer type: the rows that an option table must have."""
+    offers = F.array(*[F.lit(o.offer_type) for o in params.offers])
+    return features.select(*KEY, F.explode(offers).alias("offer_type"))
+
+
 def lift_assumptions(features: DataFrame, params: DecisionParams) -> DataFrame:
     """Observed freight bands x offers with the assumed lift (a grid of at most 8 x offers rows)."""
     bands = features.select("avg_freight_bucket").distinct()

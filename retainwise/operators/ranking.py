@@ -13,14 +13,12 @@ one task. This helper splits the sorted key space into ranges instead:
 3. A window partitioned by (range, partition columns) gives local positions
    and local running sums; it shuffles on that pair, which is balanced.
 4. Each range reports its first partition value and the totals of its last
-   one (from a pre-aggregate per range and partition value): at most one row
-   per range. Offsets for partition values that began
-   in earlier ranges come from joining that small table to itself, and are
-   broadcast back (the table has at most `max_ranges` rows).
+   one (from a pre-aggregate per range and partition value): one row per
+   range. Running sums over that small table give the offsets of partition
+   values that began in earlier ranges, and are broadcast back.
 
 Sums are over long integers, so results are exact and do not depend on the
-split points. Small inputs (under `rows_per_range` rows) take one range and a
-plain window. The range size defaults to the session setting
+split points. The number of ranges grows with the rows, without a cap. The range size defaults to the session setting
 `spark.retainwise.rowsPerRange` (one million rows if unset), so a cluster can
 size ranges to its executors without code changes.
 """
@@ -127,10 +125,9 @@ def _range_expr(key: Column, splits: list[tuple], schema: T.StructType) -> Colum
 
 
 def _split_points(keyed: DataFrame, n_rows: int, n_ranges: int, seed: int) -> list[tuple]:
-    per_range = 64
-    target = n_ranges * per_range
+    target = 64 * n_ranges
     fraction = min(1.0, 1.5 * target / max(n_rows, 1))
-    sample = keyed.select("_key").sample(False, fraction, seed).limit(3 * target).collect()
+    sample = keyed.select("_key").sample(False, fraction, seed).collect()
     points = sorted(tuple(r["_key"]) for r in sample)
     if not points:
         return []
@@ -152,7 +149,6 @@ def running_totals(
     n_rows: int | None = None,
     n_ranges: int | None = None,
     rows_per_range: int | None = None,
-    max_ranges: int = 256,
     seed: int = 17,
 ) -> DataFrame:
     """Add a 1-based `position` and running sums in the given order.
@@ -177,7 +173,7 @@ def running_totals(
     if n_ranges is None:
         if n_rows is None:
             n_rows = df.count()
-        n_ranges = max(1, min(max_ranges, -(-n_rows // rows_per_range)))
+        n_ranges = max(1, -(-n_rows // rows_per_range))
     splits: list[tuple] = []
     if n_ranges > 1:
         if n_rows is None:
@@ -214,15 +210,18 @@ def running_totals(
         ranges = per_pk.groupBy("_range").agg(
             F.min("_pk").alias("_first"), F.max(F.struct(*tail_fields)).alias("_tail")
         )
-        a, b = ranges.alias("a"), ranges.alias("b")
-        offsets = (
-            a.join(b, (F.col("b._tail.pk") == F.col("a._first")) & (F.col("b._range") < F.col("a._range")))
-            .groupBy(F.col("a._range").alias("_orange"), F.col("a._first").alias("_opk"))
-            .agg(
-                F.sum("b._tail.n").alias("_off_n"),
-                *[F.sum(f"b._tail.{n}").alias(f"_off_{n}") for n in names],
-            )
+        # Ranges are in key order: if a partition value began earlier, the range before ends with it.
+        same_tail = Window.partitionBy("_tail.pk").orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = ranges.select(
+            "_range", "_first", F.col("_tail.pk").alias("_last"), *[F.sum(f"_tail.{n}").over(same_tail).alias(f"_off_{n}") for n in ("n", *names)]
         )
+        before = Window.orderBy("_range")
+        offsets = so_far.select(
+            F.col("_range").alias("_orange"),
+            F.col("_first").alias("_opk"),
+            F.lag("_last").over(before).alias("_before"),
+            *[F.lag(f"_off_{n}").over(before).alias(f"_off_{n}") for n in ("n", *names)],
+        ).where(F.col("_before") == F.col("_opk"))
         joined = local.join(
             F.broadcast(offsets),
             (F.col("_range") == F.col("_orange")) & (F.col("_pk") == F.col("_opk")),

@@ -20,8 +20,9 @@ from retainwise.operators.ranking import group_medians
 # ---- decision exports -------------------------------------------------------
 
 
-def baseline_anchors(ev: DataFrame) -> DataFrame:
-    return ev.select(*KEY, "p0_60d_final").distinct()
+def baseline_anchors(features: DataFrame) -> DataFrame:
+    """Each anchor with its probability; features have one row per anchor."""
+    return features.select(*KEY, "p0_60d_final")
 
 
 def freight_baseline(baseline: DataFrame) -> DataFrame:
@@ -88,10 +89,13 @@ def bucket_p0_profile(baseline: DataFrame) -> DataFrame:
 
 
 def population_counts(ev: DataFrame) -> DataFrame:
-    return ev.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*KEY)).alias("n_anchors"),
-        F.count_distinct(PERSON).alias("n_customers"),
+    """Counted per anchor, then per customer, so that no row is copied for a second distinct count."""
+    per_anchor = ev.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_person = per_anchor.groupBy(PERSON).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("anchors"))
+    return per_person.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum("anchors"), F.lit(0)).alias("n_anchors"),
+        F.count(PERSON).alias("n_customers"),
     )
 
 
@@ -312,8 +316,8 @@ def positive_ev_option_percent(economics: DataFrame) -> DataFrame:
 
 
 def positive_ev_customer_share(economics: DataFrame) -> DataFrame:
-    positive = F.count_distinct(F.when(F.col("net_ev") > 0, F.col(PERSON)))
-    return economics.agg(ratio(positive, F.count_distinct(PERSON)).alias("share"))
+    per_person = economics.groupBy(PERSON).agg(F.max("net_ev").alias("best"))
+    return per_person.agg(ratio(F.count_if(F.col("best") > 0), F.count(PERSON)).alias("share"))
 
 
 def scaled_budget_curve(landscape: DataFrame, unit: float = 10000.0) -> DataFrame:

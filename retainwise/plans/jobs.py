@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +22,12 @@ from retainwise.operators import features as fe
 from retainwise.operators import history as hi
 from retainwise.operators import offers as of
 from retainwise.operators import reports as rp
+from retainwise.operators import retention as rt
 from retainwise.operators import scenarios as sc
 from retainwise.operators.validation import input_validation as _input_validation
 from retainwise.plans.decisions import DecisionRun, latest_run_id, publish_pointer, shared_run
 from retainwise.sources.csv_io import export_csv, read_csv
-from retainwise.sources.raw import load_inputs
+from retainwise.sources.raw import load_inputs, read_table
 from retainwise.sources.store import StageStore
 
 
@@ -296,7 +296,7 @@ def decision_exports(spark: SparkSession, location: str) -> DataFrame:
     alloc = run.allocation
     real = of.real_offers(run.ev)
     tables = {
-        "baseline_anchors": (rp.baseline_anchors(run.ev), [F.col("customer_unique_id"), F.col("anchor_date")], None),
+        "baseline_anchors": (rp.baseline_anchors(run.features), [F.col("customer_unique_id"), F.col("anchor_date")], None),
         "freight_baseline": (rp.freight_baseline(run.baseline), [F.col("n_customers").desc(), F.col("avg_freight_bucket")], None),
         "offer_economics": (rp.offer_economics(real), [F.col("customer_unique_id"), F.col("anchor_date"), F.col("offer_type")], None),
         "budget_decisions": (alloc, [F.col("allocation_rank")], al.DECISION_COLUMNS),
@@ -348,7 +348,7 @@ def decisions_csv_roundtrip(spark: SparkSession, location: str) -> DataFrame:
 
 def baseline_anchors(spark: SparkSession, location: str) -> DataFrame:
     """Distinct anchors with their baseline probability."""
-    return rp.baseline_anchors(_run(spark, location).ev)
+    return rp.baseline_anchors(_run(spark, location).features)
 
 
 def freight_baseline(spark: SparkSession, location: str) -> DataFrame:
@@ -389,12 +389,12 @@ def population_counts_approx(spark: SparkSession, location: str) -> DataFrame:
 
 def dead_anchors(spark: SparkSession, location: str) -> DataFrame:
     """Share of anchors with a zero baseline probability."""
-    return rp.dead_anchors(rp.baseline_anchors(_run(spark, location).ev))
+    return rp.dead_anchors(rp.baseline_anchors(_run(spark, location).features))
 
 
 def baseline_probability_bands(spark: SparkSession, location: str) -> DataFrame:
     """Anchor counts per baseline probability band."""
-    return rp.baseline_probability_bands(rp.baseline_anchors(_run(spark, location).ev))
+    return rp.baseline_probability_bands(rp.baseline_anchors(_run(spark, location).features))
 
 
 def ev_by_offer(spark: SparkSession, location: str) -> DataFrame:
@@ -471,7 +471,7 @@ def baseline_probabilities_per_customer(spark: SparkSession, location: str) -> D
 
 def baseline_probability_histogram(spark: SparkSession, location: str) -> DataFrame:
     """Anchor counts per 0.005-wide baseline probability bin."""
-    return rp.baseline_probability_histogram(rp.baseline_anchors(_run(spark, location).ev))
+    return rp.baseline_probability_histogram(rp.baseline_anchors(_run(spark, location).features))
 
 
 def net_ev_histogram(spark: SparkSession, location: str) -> DataFrame:
@@ -531,6 +531,32 @@ def offer_bucket_matrix(spark: SparkSession, location: str) -> DataFrame:
     return rp.offer_bucket_matrix(rp.offer_mix_by_bucket(run.allocation, run.features))
 
 
+# ---- retention ------------------------------------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Customers by month of their first order: how many buy in each later month, and for how much."""
+    return rt.cohort_retention(_run(spark, location).spine)
+
+
+def category_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Per product category of first orders: customers and the share that returns within the horizon."""
+    run = _run(spark, location)
+    products, names = (read_table(spark, location, t) for t in ("products", "category_names"))
+    return rt.category_retention(run.spine, run.inputs.lines, products, names, run.params)
+
+
+def reorder_curve(spark: SparkSession, location: str) -> DataFrame:
+    """Probability that a customer orders again within any number of days."""
+    return rt.reorder_curve(_run(spark, location).spine)
+
+
+def shipping_lift_evidence(spark: SparkSession, location: str) -> DataFrame:
+    """Return rates after free and paid shipping per freight band, beside the assumed lift."""
+    run = _run(spark, location)
+    return rt.shipping_lift_evidence(run.spine, run.params)
+
+
 # ---- checks ----------------------------------------------------------------------------
 
 
@@ -544,14 +570,14 @@ def probability_checks(spark: SparkSession, location: str) -> DataFrame:
     """Parity, nulls, bounds and neutral no-offer of offered probabilities."""
     run = _run(spark, location)
     return ck.probability_checks(
-        of.offer_probabilities(run.options), of.offer_costs_view(run.options), run.params.max_lift, run.params.tolerance
+        of.offer_probabilities(run.options), of.expected_options(run.features, run.params), run.params.max_lift, run.params.tolerance
     )
 
 
 def ev_checks(spark: SparkSession, location: str) -> DataFrame:
     """Parity, nulls, neutral no-offer and spread of expected value."""
     run = _run(spark, location)
-    return ck.ev_checks(run.ev, of.offer_costs_view(run.options), run.params.tolerance)
+    return ck.ev_checks(run.ev, of.expected_options(run.features, run.params), run.params.tolerance)
 
 
 def allocation_checks(spark: SparkSession, location: str) -> DataFrame:
@@ -564,14 +590,3 @@ def input_validation(spark: SparkSession, location: str) -> DataFrame:
     """Counts of dirty situations in the raw tables."""
     raw = load_inputs(spark, location)
     return _input_validation(raw.orders, raw.accounts, raw.lines, DEFAULT_PARAMS)
-
-
-def stored_stage(spark: SparkSession, location: str, stage: str, params: DecisionParams = DEFAULT_PARAMS) -> DataFrame | None:
-    """A stage stored by the last published decision run, or None."""
-    run_id = latest_run_id(spark, location, params)
-    if run_id is None:
-        return None
-    try:
-        return DecisionRun(spark, location, params, run_id=run_id).store.read(stage)
-    except AnalysisException:
-        return None

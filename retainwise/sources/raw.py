@@ -48,6 +48,24 @@ SCHEMAS = {
     "order_lines": ORDER_LINES_SCHEMA,
 }
 
+# Tables that only some reports read; a decision run doesn't depend on them.
+REPORT_SCHEMAS = {
+    "products": (("product_id", "string"), ("product_category_name", "string")),
+    "category_names": (("product_category_name", "string"), ("product_category_name_english", "string")),
+    "stream_files": (
+        ("file_id", "string"),
+        ("job_name", "string"),
+        ("arrived_at", "timestamp_ntz"),
+        ("batch_id", "bigint"),
+    ),
+    "stream_batches": (
+        ("batch_id", "bigint"),
+        ("job_name", "string"),
+        ("started_at", "timestamp_ntz"),
+        ("written_at", "timestamp_ntz"),
+    ),
+}
+
 
 def ddl(schema: tuple[tuple[str, str], ...]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema)
@@ -60,7 +78,7 @@ def cast_by_name(df: DataFrame, schema: tuple[tuple[str, str], ...]) -> DataFram
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read `<location>/<name>.parquet` with the declared schema of `name`."""
-    return cast_by_name(spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet"), SCHEMAS[name])
+    return cast_by_name(spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet"), (SCHEMAS | REPORT_SCHEMAS)[name])
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,7 @@ def _plain(df, partition_by):
     )
 
 
-@pytest.mark.parametrize("n_ranges", [1, 3, 64])
+@pytest.mark.parametrize("n_ranges", [1, 3, 300])
 @pytest.mark.parametrize("partition_by", [(), ("grp",)])
 def test_running_totals_equal_plain_window(spark, n_ranges, partition_by):
     df = spark.createDataFrame(_rows(2000, 7), "id long, grp string, score double, amount long")
