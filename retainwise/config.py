@@ -93,6 +93,10 @@ class DecisionParams:
     budget: float = 10000.0
     tolerance: float = 1e-6
     offers: tuple[Offer, ...] = field(default=DEFAULT_OFFERS)
+    freight_bands: tuple[str, ...] = FREIGHT_BANDS
+    freight_edges: tuple[float, ...] = FREIGHT_UPPER_EDGES
+    recency_bands: tuple[str, ...] = RECENCY_BANDS
+    recency_edges: tuple[int, ...] = RECENCY_UPPER_EDGES
 
     def __post_init__(self) -> None:
         problems = []
@@ -109,6 +113,15 @@ class DecisionParams:
             problems.append("thresholds must not be negative")
         if not 0 <= self.margin <= 1:
             problems.append("margin must lie in [0, 1]")
+        # Zero freight and everything above the last edge are bands of their own.
+        for name, labels, edges, more in (
+            ("freight", self.freight_bands, self.freight_edges, 2),
+            ("recency", self.recency_bands, self.recency_edges, 1),
+        ):
+            if len(set(labels)) != len(edges) + more:
+                problems.append(f"{len(edges)} {name} edges need {len(edges) + more} different labels")
+            if any(a >= b for a, b in zip(edges, edges[1:])):
+                problems.append(f"{name} edges must ascend")
         types = [o.offer_type for o in self.offers]
         if len(set(types)) != len(types):
             problems.append("offer types must be unique")

@@ -10,42 +10,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from retainwise.config import (
-    FREIGHT_BANDS,
-    FREIGHT_UPPER_EDGES,
+    DEFAULT_PARAMS,
     P0_BANDS,
     P0_UPPER_EDGES,
-    RECENCY_BANDS,
-    RECENCY_UPPER_EDGES,
+    DecisionParams,
 )
 
 MICRO = 1_000_000
 
 
-def freight_band(freight: Column, null_label: str | None) -> Column:
+def freight_band(freight: Column, null_label: str | None, params: DecisionParams = DEFAULT_PARAMS) -> Column:
     """Band of a freight amount.
 
-    Exactly 0 is 'Free', anything up to 10 (negative included) is '0-10',
+    By default exactly 0 is 'Free', anything up to 10 (negative included) is '0-10',
     then (10, 20], (20, 30], (30, 50], (50, 100] and '100+' above. A NULL
     amount gets `null_label`, or falls through to '100+' when it is None.
     """
-    free, *closed = FREIGHT_BANDS
+    free, *closed = params.freight_bands
     expr = F.when(freight == 0, F.lit(free))
     if null_label is not None:
         expr = F.when(freight.isNull(), F.lit(null_label)).when(freight == 0, F.lit(free))
-    for edge, label in zip(FREIGHT_UPPER_EDGES, closed):
+    for edge, label in zip(params.freight_edges, closed):
         expr = expr.when(freight <= edge, F.lit(label))
     return expr.otherwise(F.lit(closed[-1]))
 
 
-def recency_band(days: Column) -> Column:
-    """'0-30 days' ... '91-120 days' with inclusive edges, else '120+ days'."""
+def recency_band(days: Column, params: DecisionParams = DEFAULT_PARAMS) -> Column:
+    """By default '0-30 days' ... '91-120 days' with inclusive edges, else '120+ days'."""
     expr = None
     low = 0
-    for edge, label in zip(RECENCY_UPPER_EDGES, RECENCY_BANDS):
+    for edge, label in zip(params.recency_edges, params.recency_bands):
         cond = days.between(low, edge)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
         low = edge + 1
-    return expr.otherwise(F.lit(RECENCY_BANDS[-1]))
+    return expr.otherwise(F.lit(params.recency_bands[-1]))
 
 
 def p0_band(p0: Column) -> Column:

@@ -98,7 +98,7 @@ def anchor_stats(hist: DataFrame, params: DecisionParams) -> DataFrame:
         "customer_type",
         "churn_flag",
         avg_freight.alias("avg_freight"),
-        freight_band(avg_freight, null_label=UNKNOWN_BAND).alias("avg_freight_bucket"),
+        freight_band(avg_freight, UNKNOWN_BAND, params).alias("avg_freight_bucket"),
         F.col("n_pre").cast("long").alias("n_orders_pre_anchor"),
         exact_mean(F.col("value_pre"), F.col("n_pre")).alias("avg_order_value_pre_anchor"),
         F.when(F.col("n_post") > 0, 1).otherwise(0).alias("repurchased_60d"),

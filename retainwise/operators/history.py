@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainwise.config import CUSTOMER_ONE_TIME, CUSTOMER_REPEAT, DecisionParams
+from retainwise.config import CUSTOMER_ONE_TIME, CUSTOMER_REPEAT, DEFAULT_PARAMS, DecisionParams
 from retainwise.functions.expressions import exact_mean, freight_band, recency_band
 from retainwise.operators.ranking import asc, running_totals
 
@@ -84,9 +84,9 @@ def customer_facts(summary: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def recency_buckets(facts: DataFrame) -> DataFrame:
+def recency_buckets(facts: DataFrame, params: DecisionParams = DEFAULT_PARAMS) -> DataFrame:
     return facts.select(
-        PERSON, "num_orders", "recency_days", recency_band(F.col("recency_days")).alias("recency_bucket")
+        PERSON, "num_orders", "recency_days", recency_band(F.col("recency_days"), params).alias("recency_bucket")
     )
 
 
@@ -208,13 +208,13 @@ def avg_next_order_value(spine: DataFrame) -> DataFrame:
     )
 
 
-def order_freight_buckets(spine: DataFrame) -> DataFrame:
-    """Spine orders with the freight band of each order; a NULL freight counts as '100+'."""
+def order_freight_buckets(spine: DataFrame, params: DecisionParams = DEFAULT_PARAMS) -> DataFrame:
+    """Spine orders with the freight band of each order; a NULL freight counts to the highest."""
     freight = F.col("freight_dec").cast("double")
     return spine.select(
         PERSON,
         "customer_type",
         "churn_flag",
         freight.alias("order_freight"),
-        freight_band(freight, null_label=None).alias("freight_bucket"),
+        freight_band(freight, None, params).alias("freight_bucket"),
     )

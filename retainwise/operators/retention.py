@@ -129,7 +129,7 @@ def shipping_lift_evidence(spine: DataFrame, params: DecisionParams) -> DataFram
 
     The comparison is observational: customers with free shipping may differ in other ways.
     """
-    band = freight_band(F.col("freight_before"), null_label=UNKNOWN_BAND)
+    band = freight_band(F.col("freight_before"), UNKNOWN_BAND, params)
     back = _returned(params.horizon_days)
     orders = visits(spine).where(_observed(spine, params.horizon_days) & (F.col("n_free") + F.col("n_paid") > 0))
     counts = orders.groupBy(band.alias("avg_freight_bucket")).agg(

@@ -214,14 +214,14 @@ class DecisionRun:
             "delivered_orders": self.delivered_rows,
             "customer_order_summary": self.summary,
             "customer_facts": self.facts,
-            "customer_recency_buckets": hi.recency_buckets(self.facts),
+            "customer_recency_buckets": hi.recency_buckets(self.facts, self.params),
             "customer_churn_labels": self.labels,
             "order_totals": hi.order_totals(self.inputs.lines),
             "order_spine": self.order_spine,
             "avg_order_value": hi.avg_order_value(self.spine),
             "next_order_value": hi.next_order_value(self.spine),
             "avg_next_order_value": self.fallback_values,
-            "order_freight_buckets": hi.order_freight_buckets(self.spine),
+            "order_freight_buckets": hi.order_freight_buckets(self.spine, self.params),
             "anchors": self.anchors,
             "anchor_features": self.features,
             "freight_at_anchor": self.freight_at_anchor(),

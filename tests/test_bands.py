@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 
 from retainwise.config import DEFAULT_PARAMS
 from retainwise.operators import history as hi
@@ -23,3 +24,22 @@ def test_freight_bands(spark):
     rows = spark.createDataFrame([("p", "One-time Buyer", 0, f) for f in bands], "customer_unique_id string, customer_type string, churn_flag int, f string")
     rows = rows.selectExpr("*", "cast(f as decimal(22,2)) as freight_dec")
     assert {(r["order_freight"], r["freight_bucket"]) for r in hi.order_freight_buckets(rows).collect()} == {(None if f is None else float(f), b) for f, b in bands.items()}
+
+
+def test_other_bands(spark):
+    params = DEFAULT_PARAMS.with_(
+        freight_bands=("none", "low", "high"), freight_edges=(15.0,), recency_bands=("new", "old"), recency_edges=(45,)
+    )
+    facts = spark.createDataFrame([(str(d), 1, d) for d in (0, 45, 46)], "customer_unique_id string, num_orders long, recency_days int")
+    got = {r["recency_days"]: r["recency_bucket"] for r in hi.recency_buckets(facts, params).collect()}
+    assert got == {0: "new", 45: "new", 46: "old"}
+    rows = spark.createDataFrame([("p", "One-time Buyer", 0, f) for f in (0.0, 15.0, 15.01)], "customer_unique_id string, customer_type string, churn_flag int, f double")
+    rows = rows.selectExpr("*", "cast(f as decimal(22,2)) as freight_dec")
+    got = {r["order_freight"]: r["freight_bucket"] for r in hi.order_freight_buckets(rows, params).collect()}
+    assert got == {0.0: "none", 15.0: "low", 15.01: "high"}
+
+
+@pytest.mark.parametrize("changes", [{"freight_edges": (10.0,)}, {"recency_edges": (30, 60, 60, 120)}, {"recency_bands": ("a", "b", "c", "d", "d")}])
+def test_bands_that_do_not_fit_are_refused(changes):
+    with pytest.raises(ValueError):
+        DEFAULT_PARAMS.with_(**changes)
