@@ -76,15 +76,17 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 def common_shingles(rows: DataFrame, size: int) -> np.ndarray:
     """Hashes of the most frequent shingles, at most MOST_COMMON, sorted."""
 
+    @wh.releasing
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, used = np.empty(COUNTED, np.uint64), 0
 
         def counts(shingles: np.ndarray) -> pa.RecordBatch:
             shingles.sort()
             least = max(2, len(shingles) // MOST_COMMON)
-            # Equal shingles are neighbours: one counts if it has `least` places, the first of which names it.
-            repeated = np.flatnonzero(shingles[least - 1 :] == shingles[: len(shingles) - least + 1])
-            often = np.unique(shingles[repeated])
+            # Equal shingles are neighbours: one counts if as many as `least` follow from its first place on.
+            repeated = shingles[least - 1 :] == shingles[: len(shingles) - least + 1]
+            repeated[1:] &= shingles[1 : len(repeated)] != shingles[: len(repeated) - 1]
+            often = shingles[: len(repeated)][repeated]
             n = np.searchsorted(shingles, often, "right") - np.searchsorted(shingles, often)
             return pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
@@ -117,6 +119,7 @@ def signatures(rows: DataFrame, common: np.ndarray, size: int, percent: int) ->
     how many it has by last byte and how many aren't common."""
     shared = rows.sparkSession.sparkContext.broadcast(common)
 
+    @wh.releasing
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = shared.value
         for batch in batches:
@@ -148,6 +151,7 @@ def signatures(rows: DataFrame, common: np.ndarray, size: int, percent: int) ->
 def postings(entries: DataFrame) -> DataFrame:
     """A row for each shingle of each entry's prefix: the entry's group and component, its size and how many shingles are left."""
 
+    @wh.releasing
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -175,6 +179,7 @@ def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     counts = nodes.select("key", "counts")
     both = pairs.join(counts.toDF("a", "counts_a"), "a").join(counts.toDF("b", "counts_b"), "b").select("a", "b", "counts_a", "counts_b")
 
+    @wh.releasing
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 256) for c in ("counts_a", "counts_b"))
@@ -196,6 +201,7 @@ def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, perc
     found = stored(found, "candidate_texts")
     both = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
 
+    @wh.releasing
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []

@@ -8,8 +8,9 @@ bytes modulo 2^64, read from running sums over all texts, and then mixed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,20 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing(task: Task) -> Task:
+    """The task, which at its end returns the memory that Arrow would keep for later ones of the same worker."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def not_spaces() -> np.ndarray:
     """Marks every byte but ASCII white space."""
     marks = np.ones(256, bool)
