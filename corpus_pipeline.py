@@ -21,8 +21,8 @@ def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
-    return ngram_join.one_of_each_group(docs)
+    """Keep one document of each group of exact and near copies: 80% of all distinct runs of five words are in both."""
+    return ngram_join.one_of_each_group(docs, size=5, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

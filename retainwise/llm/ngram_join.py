@@ -1,6 +1,6 @@
 """Link documents whose word n-grams overlap by Jaccard similarity, exactly, and group them.
 
-A text is the set of its distinct shingles of four words. Two sets this similar
+A text is the set of its distinct shingles of `size` words, four by default. Two sets this similar
 must share a shingle among the first few of each (the prefix), when all sets are
 put in one order. Shingles that many documents share come last in that order,
 so they hardly ever make candidates.
@@ -283,12 +283,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return named.select("id", "text_hash", F.col("n").alias("n_shingles"), component_id.alias("component_id"))
 
 
-def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE, percent: int = MIN_PERCENT) -> DataFrame:
     """The rows of `docs` with the smallest id of their group, with all their columns.
 
     Rows that repeat both an id and a text stay or go together.
     """
-    groups = similar_groups(docs, id_col, text_col)
+    groups = similar_groups(docs, id_col, text_col, size, percent)
     others = stored(groups.where("id <> component_id").select("id", "text_hash").distinct(), "similar_rows")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_of(F.col(text_col))).alias("text_hash"))
     return rows.join(sendable(others), ["id", "text_hash"], "left_anti").select("row.*")
