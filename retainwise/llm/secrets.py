@@ -11,7 +11,10 @@ probabilities, corrected for being the smallest, is the candidate's own.
 Random strings spread evenly over that probability, ordinary words crowd near
 zero. So per encoding and length class the share of ordinary strings above any
 cut can be estimated from the histogram of all candidates, and the cut is the
-lowest one that keeps this share within `max_false`.
+lowest one that keeps this share within `max_false`. Few candidates tell little,
+so each class's estimate leans on that of its encoding over all lengths, by as
+much as `WEIGHT` candidates count, and that one on the rule that the upper half
+is random. For the lower half, `DOUBT` ordinary strings count against a cut.
 
 Nulls and odd rows: a null or empty text has no spans; repeated rows are searched
 each on their own; an empty table gives an empty result.
@@ -19,7 +22,9 @@ each on their own; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainwise.llm.text import table, text_of, total
@@ -37,6 +42,8 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 HEX_DIGITS = "0123456789abcdef"
 BINS = 100
+WEIGHT = 100
+DOUBT = 5
 SPANS = "array<struct<start:int,end:int,kind:int,found:string>>"
 
 
@@ -110,20 +117,29 @@ def with_probability(x: Column) -> Column:
     )
 
 
+def ordinary_shares(counts: list[int], more: list[tuple[int, float]]) -> list[float]:
+    """Per bin, the share of ordinary strings among the candidates from it on and `more`, given as (number, share)."""
+    # Hardly any ordinary string lies in the upper half, where half of the random ones are.
+    random = min(sum(counts), 2 * sum(counts[BINS // 2 :]))
+    above = [*accumulate(reversed(counts))][::-1]
+    ordinary = [max(0, n - random * (1 - b / BINS)) for b, n in enumerate(above)]
+    return [(x + m * share) / (n + m) for x, n, (m, share) in zip(ordinary, above, more)]
+
+
 def cuts(candidates: DataFrame, max_false: float) -> dict[int, int]:
     """Per class of candidates, the lowest bin from which on at most `max_false` are ordinary strings.
 
     There are three encodings and a length class per power of two, so this is a small table.
     """
-    bins = candidates.groupBy("class", "bin").agg(F.count("*").alias("n"))
-    by_class = Window.partitionBy("class")
-    above = F.sum("n").over(by_class.orderBy(F.col("bin").desc()))
-    # Hardly any ordinary string lies in the upper half, where half of the random ones are.
-    random = F.least(F.sum("n").over(by_class), 2 * F.sum(F.when(F.col("bin") >= BINS // 2, F.col("n")).otherwise(0)).over(by_class))
-    bins = bins.select("class", "bin", above.alias("above"), random.alias("random"))
-    ordinary = F.col("above") - F.col("random") * (1 - F.col("bin") / BINS)
-    rows = bins.where(ordinary <= max_false * F.col("above")).groupBy("class").agg(F.min("bin").alias("bin")).collect()
-    return {row["class"]: row["bin"] for row in rows}
+    by_class: dict[int, list[int]] = {}
+    by_base: dict[int, list[int]] = {}
+    for row in candidates.groupBy("class", "bin").agg(F.count("*").alias("n")).collect():
+        for counts, key in ((by_class, row["class"]), (by_base, row["class"] // 100)):
+            counts.setdefault(key, [0] * BINS)[row["bin"]] += row["n"]
+    halves = [(DOUBT, 1.0) if b < BINS // 2 else (WEIGHT, 0.0) for b in range(BINS)]
+    expected = {base: [(WEIGHT, share) for share in ordinary_shares(counts, halves)] for base, counts in by_base.items()}
+    shares = {key: ordinary_shares(counts, expected[key // 100]) for key, counts in by_class.items()}
+    return {key: next((b for b, share in enumerate(x) if share <= max_false), BINS) for key, x in shares.items()}
 
 
 def found_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_false: float = 0.05) -> DataFrame:

@@ -49,6 +49,19 @@ def test_random_strings_are_found_and_words_left_alone(documents):
     assert sum(bool(rows[i]) for i in range(200, len(texts))) <= 12
 
 
+def test_a_random_string_of_a_rare_length_is_found(documents):
+    # Made-up keys from a seeded generator: one long key alone, and one of each of several lengths among words.
+    draw = random.Random(8)
+    key = lambda n: base64.b64encode(draw.randbytes(n)).decode().rstrip("=")
+    words = ["".join(draw.choice(["ver", "antwor", "tung", "schaft", "lich", "keit", "ge"]) for _ in range(8)) for _ in range(400)]
+    found = lambda texts: [bool(r["spans"]) for r in sorted(secrets.found_secrets(documents([(i, t, "s") for i, t in enumerate(texts)])).collect(), key=lambda r: r["doc_id"])]
+    common, rare = [key(30) for _ in range(200)], [key(n) for n in (60, 120, 240, 480, 1125, 2400) for _ in range(3)]
+    got = found(rare + common + words)
+    assert sum(got[: len(rare)]) >= 14
+    assert sum(got[len(rare) + len(common) :]) <= 12
+    assert any(found([x])[0] for x in rare[-6:])
+
+
 def test_written_form_and_empty_table(documents, spark, data_dir):
     rows = secrets.documents_secrets(spark, f"{data_dir}/sf0.001").collect()
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
