@@ -10,7 +10,7 @@ tree orders it after what it answers.
 
 Nulls and odd rows: a null or empty message quotes nothing and starts a
 conversation; passages of fewer than `MIN_CHARACTERS` link nothing, nor do
-quotes of later messages; rows that repeat an id get the same answer link; an
+quotes of later messages; a message without a time neither answers nor is answered; rows that repeat an id get the same answer link; an
 empty table gives an empty result.
 """
 
@@ -62,7 +62,7 @@ def own_text(text: Column) -> Column:
 def answers(messages: DataFrame) -> DataFrame:
     """(id, parent) of the messages that quote an earlier one; `messages` has id, time and passages."""
     said = messages.select("id", "time", F.explode("passages").alias("passage")).select("id", "time", "passage.*")
-    origins = said.where("level = 0").groupBy("hash").agg(F.min(F.struct("time", "id")).alias("origin"))
+    origins = said.where("level = 0 and time is not null").groupBy("hash").agg(F.min(F.struct("time", "id")).alias("origin"))
     quoted = said.where("level > 0").distinct().join(origins, "hash").where((F.col("origin.time") < F.col("time")) & (F.col("origin.id") != F.col("id")))
     found = quoted.groupBy("id", "origin").agg(F.min("level").alias("level"), F.count("*").alias("n"))
     best = found.groupBy("id").agg(F.min(F.struct("level", -F.col("n"), "origin")).alias("best"))

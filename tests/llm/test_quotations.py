@@ -31,6 +31,13 @@ def test_nested_quotes_build_conversations(spark):
     ]
 
 
+def test_a_message_without_a_time_hides_no_other(spark):
+    # Made-up mail.
+    said = "Where did we leave the garden hose?"
+    rows = spark.createDataFrame([(0, None, said), (1, 1, said), (2, 2, f"Behind the shed.\n> {said}")], "message_id int, sent_at int, text string")
+    assert {r["message_id"]: r["parent_id"] for r in quotations.conversations(rows).collect()} == {0: None, 1: None, 2: 1}
+
+
 def test_long_chains_repeated_rows_and_no_rows(spark):
     texts = ["This is message number zero"] + [f"> This is message number {'zero' if i == 1 else 'x' * i}\nThis is message number {'x' * (i + 1)}" for i in range(1, 40)]
     got = linked(spark, texts)
