@@ -2,14 +2,19 @@
 
 A line's quote level is the number of `>` it begins with. Neighbouring lines of
 one level, up to an empty line, are a passage. Passages are normalised (case,
-white space and punctuation) and hashed. The first message that says a passage
-itself, at level 0, is its origin. A message answers the origin of the passages
-it quotes at the lowest level, of several the one with the most of them. The
+white space and punctuation) and hashed, alone and together with what stands at
+the next deeper level, the next two, and so on. The first message that says a
+passage itself, at level 0, above the same deeper levels is its origin; of the
+origins with more and fewer levels in common, that with the most counts. So equal
+words in different threads have different origins where the quotes tell them apart.
+A message answers the origin of the passages it quotes at the lowest level, of
+several the one with the most of them. The
 answers form trees, whose roots name the conversations; a message's depth in its
 tree orders it after what it answers.
 
 Nulls and odd rows: a null or empty message quotes nothing and starts a
-conversation; passages of fewer than `MIN_CHARACTERS` link nothing, nor do
+conversation; passages that have fewer than `MIN_CHARACTERS` even with the deeper
+levels link nothing, nor do
 quotes of later messages; a message without a time neither answers nor is answered; rows that repeat an id get the same answer link; an
 empty table gives an empty result.
 """
@@ -31,7 +36,10 @@ def line_level(line: Column) -> Column:
 
 
 def with_passages(rows: DataFrame, text: Column) -> DataFrame:
-    """`rows` with the passages of `text` as an array of (level, hash)."""
+    """`rows` with the passages of `text` as an array of (level, own, depth, hash).
+
+    `own` is the hash of the passage alone, and `hash` that of the passage with the next `depth` deeper levels.
+    """
     lines = F.transform(
         F.split(text, r"\r?\n"),
         lambda x: F.struct(line_level(x).alias("level"), F.regexp_replace(F.lower(F.regexp_replace(x, QUOTE, "")), r"[^\p{L}\p{N}]+", "").alias("words")),
@@ -47,10 +55,24 @@ def with_passages(rows: DataFrame, text: Column) -> DataFrame:
     def passage(start: Column, j: Column) -> Column:
         own = F.slice(lines, start + 1, F.coalesce(F.get(starts, j + 1), F.size(lines)) - start)
         words = F.array_join(F.transform(own, lambda x: x["words"]), "")
-        return F.struct(F.get(lines, start)["level"].alias("level"), F.when(F.length(words) >= MIN_CHARACTERS, F.xxhash64(words)).alias("hash"))
+        return F.struct(F.get(lines, start)["level"].alias("level"), F.xxhash64(words).alias("own"), F.length(words).alias("n"))
+
+    def whole(level: Column) -> Column:
+        words = F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["words"]), "")
+        return F.struct(level.alias("level"), F.xxhash64(words).alias("own"), F.length(words).alias("n"))
+
+    levels = F.array_sort(F.array_distinct(F.transform(F.filter(lines, lambda x: x["words"] != ""), lambda x: x["level"])))
+    rows = rows.withColumn("_passages", F.filter(F.transform(starts, passage), lambda x: x["n"] > 0)).withColumn("_levels", F.transform(levels, whole))
+
+    def keys(x: Column) -> Column:
+        beneath = lambda depth: F.slice(F.filter("_levels", lambda y: y["level"] > x["level"]), 1, depth)
+        n = lambda depth: F.aggregate(beneath(depth), x["n"], lambda acc, y: acc + y["n"])
+        key = lambda depth: F.when(n(depth) >= MIN_CHARACTERS, F.xxhash64(x["own"], beneath(depth)["own"]))
+        depths = F.sequence(F.lit(0), F.size(F.filter("_levels", lambda y: y["level"] > x["level"])))
+        return F.transform(depths, lambda depth: F.struct(x["level"].alias("level"), x["own"].alias("own"), depth.alias("depth"), key(depth).alias("hash")))
 
-    found = F.filter(F.transform(starts, passage), lambda x: x["hash"].isNotNull())
-    return rows.withColumn("passages", found).drop("_lines", "_begins")
+    found = F.filter(F.flatten(F.transform("_passages", keys)), lambda x: x["hash"].isNotNull())
+    return rows.withColumn("passages", found).drop("_lines", "_begins", "_passages", "_levels")
 
 
 def own_text(text: Column) -> Column:
@@ -64,7 +86,8 @@ def answers(messages: DataFrame) -> DataFrame:
     said = messages.select("id", "time", F.explode("passages").alias("passage")).select("id", "time", "passage.*")
     origins = said.where("level = 0 and time is not null").groupBy("hash").agg(F.min(F.struct("time", "id")).alias("origin"))
     quoted = said.where("level > 0").distinct().join(origins, "hash").where((F.col("origin.time") < F.col("time")) & (F.col("origin.id") != F.col("id")))
-    found = quoted.groupBy("id", "origin").agg(F.min("level").alias("level"), F.count("*").alias("n"))
+    nearest = quoted.groupBy("id", "level", "own").agg(F.min(F.struct(-F.col("depth"), "origin"))["origin"].alias("origin"))
+    found = nearest.groupBy("id", "origin").agg(F.min("level").alias("level"), F.count("*").alias("n"))
     best = found.groupBy("id").agg(F.min(F.struct("level", -F.col("n"), "origin")).alias("best"))
     return stored(best.select("id", F.col("best.origin.id").alias("parent")), "answers")
 

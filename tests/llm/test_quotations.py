@@ -31,6 +31,18 @@ def test_nested_quotes_build_conversations(spark):
     ]
 
 
+def test_equal_and_short_words_in_different_threads(spark):
+    # Made-up mail.
+    mill, shop = "Shall we meet at the old mill?", "Is the shop open on Sunday?"
+    texts = [
+        mill, f"I think so, let me check.\n\n> {mill}", shop, f"I think so, let me check.\n\n> {shop}",
+        f"Thanks!\n\n> I think so, let me check.\n> > {shop}", f"Bye.\n\n> Thanks!\n>> I think so, let me check.\n>>> {shop}",
+        "And?\n\n> I think so, let me check.",
+    ]
+    got = linked(spark, texts)
+    assert [got[i][:3] for i in range(7)] == [(0, None, 0), (0, 0, 1), (2, None, 0), (2, 2, 1), (2, 3, 2), (2, 4, 3), (0, 1, 2)]
+
+
 def test_a_message_without_a_time_hides_no_other(spark):
     # Made-up mail.
     said = "Where did we leave the garden hose?"
