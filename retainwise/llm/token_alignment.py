@@ -37,14 +37,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retainwise.llm.text import table, text_of
+from retainwise.llm.word_hashes import releasing
 from retainwise.sources.store import stored
 
 TOKENIZER_A = "byte_bpe_50k.json"
 TOKENIZER_B = "piece_bpe_32k.model"
 
-#: Characters of text in a block, and pieces that a task remembers before it starts anew.
-BLOCK_CHARS = 1 << 23
-REMEMBERED = 800_000
+#: Bytes of text in a block, and pieces that a task remembers before it starts anew.
+BLOCK_BYTES = 1 << 21
+REMEMBERED = 250_000
 
 #: A single space between two other characters; neither tokenizer has a token across it.
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -92,6 +93,12 @@ def counted(group: np.ndarray, ids: np.ndarray, n_groups: int, times: np.ndarray
     return ids[first], n, np.bincount(group[first], minlength=n_groups)
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order."""
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=-1) != 0]
+
+
 def joined(strings: pa.Array, sizes: np.ndarray, mark: str) -> pa.Array:
     """Neighbouring strings, so many at a time, joined by a mark."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int64())
@@ -211,17 +218,16 @@ def aligner(tokenizer_json: str, model: bytes) -> Aligner:
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Ids and texts of about BLOCK_CHARS characters at once."""
+    """Ids and texts of about BLOCK_BYTES at once."""
     for batch in batches:
-        texts = batch.column("text").to_pylist()
-        begin = held = 0
-        for i, text in enumerate(texts):
-            if held and held + len(text) > BLOCK_CHARS:
-                yield batch.column("id").slice(begin, i - begin), texts[begin:i]
-                begin, held = i, 0
-            held += len(text)
-        if texts:
-            yield batch.column("id").slice(begin), texts[begin:]
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        begin = 0
+        while begin < batch.num_rows:
+            before = ends[begin - 1] if begin else 0
+            end = max(int(np.searchsorted(ends, before + BLOCK_BYTES, "right")), begin + 1)
+            own = batch.slice(begin, end - begin)
+            yield own.column("id"), own.column("text").to_pylist()
+            begin = end
 
 
 def block_row(own: Aligner, block: int, ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
@@ -236,10 +242,10 @@ def block_row(own: Aligner, block: int, ids: pa.Array, texts: list[str]) -> pa.R
     places = ranges(own.begins[used], word_sizes)
     pairs, word_pairs = np.unique(own.pairs[places], return_inverse=True)
     # Each pair once per document: first each word once, then the pairs of these words.
-    once = np.unique(text * max(len(used), 1) + words)
+    once = distinct(text * max(len(used), 1) + words)
     doc, word = np.divmod(once, max(len(used), 1))
     held = word_pairs[ranges((np.cumsum(word_sizes) - word_sizes)[word], word_sizes[word])]
-    held = np.unique(np.repeat(doc, word_sizes[word]) * max(len(pairs), 1) + held) % max(len(pairs), 1)
+    held = distinct(np.repeat(doc, word_sizes[word]) * max(len(pairs), 1) + held) % max(len(pairs), 1)
     hashes = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in groups.to_pylist()]
     row = {
         "block": block, "ids": ids, "totals": totals.tobytes(), "groups_sha256": hashes, "sizes": sizes.tobytes(),
@@ -250,6 +256,7 @@ def block_row(own: Aligner, block: int, ids: pa.Array, texts: list[str]) -> pa.R
     return pa.RecordBatch.from_arrays([pa.array([row[name]], kind) for name, kind in BLOCK.items()], list(BLOCK))
 
 
+@releasing
 def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document of the blocks: its totals, and the sums over its links of their pairs' counts."""
     for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
@@ -302,6 +309,7 @@ def alignment_totals(docs: DataFrame, tokenizer_path: str, model_path: str, id_c
     """Per document: tokens of both kinds, groups, links, how many links are their A id's most frequent, and the sum of the links' counts."""
     tokenizers = shared_tokenizers(docs.sparkSession, tokenizer_path, model_path)
 
+    @releasing
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for n, (ids, texts) in enumerate(text_blocks(batches)):

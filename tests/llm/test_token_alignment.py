@@ -91,7 +91,7 @@ def test_alignment_equals_whole_texts_walked_token_by_token(corpus, tokenizers,
 
 
 def test_odd_texts(documents, tokenizers, monkeypatch):
-    monkeypatch.setattr(ta, "BLOCK_CHARS", 200)
+    monkeypatch.setattr(ta, "BLOCK_BYTES", 200)
     texts = [
         None, "", " ", "  ", "a", " a", "a ", "a  b", "a \n b\n\nc\t d", "x▁y", "it's 12 o'clock  's", "<|endoftext|> <s> </s> <0x41>", "\x00\x1f \x7f",
         "中文 \U0001f600 z 　 é", "naïve   line", "a" * 3001, "ab" * 2000 + " end", "word " * 3000, "a b", "a b",
