@@ -45,7 +45,7 @@ TOKENIZER_B = "piece_bpe_32k.model"
 
 #: Bytes of text in a block, and pieces that a task remembers before it starts anew.
 BLOCK_BYTES = 1 << 21
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 #: A single space between two other characters; neither tokenizer has a token across it.
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -148,14 +148,16 @@ class Aligner:
             self.forget()
         pieces = [(CUT.split(text) if self.by_words else [text]) if text else [] for text in texts]
         new = list(dict.fromkeys(p for own in pieces for p in own if p not in self.number))
-        for begin in range(0, len(new), 50_000):
-            self.learn(new[begin : begin + 50_000])
+        for begin in range(0, len(new), 40_000):
+            self.learn(new[begin : begin + 40_000])
         number = self.number
         return np.array([number[p] for own in pieces for p in own], np.int64), np.array([len(own) for own in pieces], np.int64)
 
     def learn(self, new: list[str]) -> None:
         """Encode and align new pieces, all at once as if they followed each other."""
-        a = [x.ids for x in self.a.encode_batch_fast([" " + piece for piece in new], add_special_tokens=False)]
+        # A few at a time, as the tokenizer's results take far more memory than the ids.
+        parts = ([" " + piece for piece in new[i : i + 2000]] for i in range(0, len(new), 2000))
+        a = [x.ids for part in parts for x in self.a.encode_batch_fast(part, add_special_tokens=False)]
         b = self.b.encode(new, num_threads=1)
         a_bytes, b_bytes = self.a_bytes, self.b_bytes
         raw = [b" " + piece.encode() for piece in new]
@@ -240,6 +242,7 @@ def block_row(own: Aligner, block: int, ids: pa.Array, texts: list[str]) -> pa.R
     used, words = np.unique(which, return_inverse=True)
     word_sizes = own.begins[used + 1] - own.begins[used]
     places = ranges(own.begins[used], word_sizes)
+    times = own.times[places]
     pairs, word_pairs = np.unique(own.pairs[places], return_inverse=True)
     # Each pair once per document: first each word once, then the pairs of these words.
     once = distinct(text * max(len(used), 1) + words)
@@ -250,7 +253,7 @@ def block_row(own: Aligner, block: int, ids: pa.Array, texts: list[str]) -> pa.R
     row = {
         "block": block, "ids": ids, "totals": totals.tobytes(), "groups_sha256": hashes, "sizes": sizes.tobytes(),
         "words": words.astype(np.int32).tobytes(), "word_sizes": word_sizes.astype(np.int32).tobytes(),
-        "word_pairs": word_pairs.astype(np.int32).tobytes(), "times": own.times[places].tobytes(),
+        "word_pairs": word_pairs.astype(np.int32).tobytes(), "times": times.astype(np.min_scalar_type(int(times.max(initial=0)))).tobytes(),
         "pairs": pairs, "holding": np.bincount(held, minlength=len(pairs)).astype(np.int32),
     }
     return pa.RecordBatch.from_arrays([pa.array([row[name]], kind) for name, kind in BLOCK.items()], list(BLOCK))
@@ -262,7 +265,9 @@ def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
         get = lambda name, kind: np.frombuffer(row.column(name)[0].as_py(), kind)
         counts, best = (row.column(name).flatten().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("counts", "best"))
-        sizes, word_pairs, times = get("sizes", np.int64), get("word_pairs", np.int32), get("times", np.int64)
+        sizes, word_pairs = get("sizes", np.int64), get("word_pairs", np.int32)
+        # Written with as few bytes as the greatest needs.
+        times = get("times", f"u{len(row.column('times')[0].as_py()) // max(len(word_pairs), 1) or 1}").astype(np.int64)
         ends = np.cumsum(get("word_sizes", np.int32), dtype=np.int64)
         doc_ends, words = np.cumsum(sizes), get("words", np.int32)
         found = []
