@@ -25,22 +25,23 @@ ALLOCATION_ORDER = (desc("ev_per_cost"), desc("expected_value"), asc(PERSON), as
 LANDSCAPE_ORDER = (desc("net_ev"), asc("offer_cost"), asc(PERSON), asc("anchor_date"))
 
 
-def _best_per_anchor(rows: DataFrame) -> DataFrame:
+def _best_per_anchor(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Highest expected value per anchor, then lower cost, then offer type.
 
     A row-number filter at 1; Spark applies it per task before the shuffle,
     so at most one row per anchor and task is exchanged.
     """
-    w = Window.partitionBy(*KEY).orderBy(
+    w = Window.partitionBy(*by, *KEY).orderBy(
         F.col("expected_value").desc_nulls_last(), F.col("offer_cost").asc(), F.col("offer_type").asc()
     )
     return rows.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
 
 
-def best_offers(ev: DataFrame) -> DataFrame:
-    """Per anchor, the best real offer with strictly positive expected value."""
+def best_offers(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per anchor, and per value of `by`, the best real offer with strictly positive expected value."""
     candidates = ev.where((F.col("expected_value") > 0) & (F.col("offer_type") != NO_OFFER))
-    return _best_per_anchor(candidates).select(
+    return _best_per_anchor(candidates, by).select(
+        *by,
         *KEY,
         "offer_type",
         "expected_value",

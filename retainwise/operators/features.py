@@ -9,6 +9,8 @@ aggregate, rather than three separate range joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,15 +59,17 @@ def daily_history(spine: DataFrame) -> DataFrame:
     )
 
 
-def anchor_history(anchor_rows: DataFrame, spine: DataFrame, params: DecisionParams) -> DataFrame:
+def anchor_history(anchor_rows: DataFrame, spine: DataFrame, params: DecisionParams, how: str = "inner") -> DataFrame:
     """Per anchor, exact aggregates of the history before it and the horizon after it.
 
+    With `how` "left", anchors of persons without a dated order stay, with an empty history.
+
     One equi-join of the anchors to the daily history on the person (each
     anchored person has one anchor, and at most one daily row per day) and
     one grouped aggregate whose date conditions sit inside the aggregate
     functions. Undated orders are in neither window.
     """
-    joined = anchor_rows.join(daily_history(spine), PERSON)
+    joined = anchor_rows.join(daily_history(spine), PERSON, how)
     d, a = F.col("order_date"), F.col("anchor_date")
     pre = d <= a
     post = (d > a) & (d <= F.date_add(a, params.horizon_days))
@@ -85,15 +89,17 @@ def anchor_history(anchor_rows: DataFrame, spine: DataFrame, params: DecisionPar
     )
 
 
-def anchor_stats(hist: DataFrame, params: DecisionParams) -> DataFrame:
+def anchor_stats(hist: DataFrame, params: DecisionParams, carry: Sequence[str] = ()) -> DataFrame:
     """Per anchor: freight band, own value history and horizon outcome (before any baseline).
 
     A projection of the per-anchor aggregate; every per-anchor view below is
-    a projection of this table, joined at most to a broadcast lookup.
+    a projection of this table, joined at most to a broadcast lookup. Columns
+    named in `carry` are kept here and in the features.
     """
     avg_freight = exact_mean(F.col("freight_pre"), F.col("freight_pre_n"))
     revenue = F.coalesce(F.col("value_post").cast("double"), F.lit(0.0))
     return hist.select(
+        *carry,
         *KEY,
         "customer_type",
         "churn_flag",
@@ -120,19 +126,21 @@ def outcomes(stats: DataFrame) -> DataFrame:
     )
 
 
-def bucket_baseline(stats: DataFrame, params: DecisionParams) -> DataFrame:
+def bucket_baseline(stats: DataFrame, params: DecisionParams, by: Sequence[str] = ()) -> DataFrame:
     """Repurchase rate per freight band, with the overall rate for sparse bands.
 
     The grouped table has one row per band label, a fixed set, so the overall
-    rate is a window over at most eight rows.
+    rate is a window over at most eight rows. With `by`, such as a cutoff date,
+    each of its values has a baseline of its own.
     """
-    per_band = stats.groupBy("avg_freight_bucket").agg(
+    per_band = stats.groupBy(*by, "avg_freight_bucket").agg(
         F.count(F.lit(1)).alias("n_customers"), F.sum("repurchased_60d").alias("_rep")
     )
-    everything = Window.partitionBy()
+    everything = Window.partitionBy(*by)
     overall = ratio(F.sum("_rep").over(everything), F.sum("n_customers").over(everything))
     dense = F.col("n_customers") >= params.min_customers
     return per_band.select(
+        *by,
         "avg_freight_bucket",
         "n_customers",
         ratio(F.col("_rep"), F.col("n_customers")).alias("bucket_p0_60d"),
@@ -152,10 +160,10 @@ def customer_baseline(stats: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def _with_value(stats: DataFrame, fallback_values: DataFrame, params: DecisionParams) -> DataFrame:
+def _with_value(stats: DataFrame, fallback_values: DataFrame, params: DecisionParams, by: Sequence[str] = ()) -> DataFrame:
     enough = F.col("n_orders_pre_anchor") >= params.min_orders
     expected = F.when(enough, F.col("avg_order_value_pre_anchor")).otherwise(F.col("avg_next_order_value"))
-    return stats.join(F.broadcast(fallback_values), "customer_type", "left").select(
+    return stats.join(F.broadcast(fallback_values), [*by, "customer_type"], "left").select(
         "*",
         expected.alias("expected_order_value_at_anchor"),
         F.when(enough, 0).otherwise(1).alias("used_value_fallback"),
@@ -203,15 +211,18 @@ FEATURE_COLUMNS = (
 )
 
 
-def anchor_features(stats: DataFrame, baseline: DataFrame, fallback_values: DataFrame, params: DecisionParams) -> DataFrame:
+def anchor_features(
+    stats: DataFrame, baseline: DataFrame, fallback_values: DataFrame, params: DecisionParams, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per anchor with every feature the offer stage and the reports need.
 
     Both lookups (bands, customer types) are broadcast, so this adds no shuffle
-    to the per-anchor aggregate.
+    to the per-anchor aggregate. With `by`, both have rows for each of its values.
     """
-    bands = baseline.select("avg_freight_bucket", "p0_60d_final", "used_fallback")
+    carried = [c for c in stats.columns if c not in FEATURE_COLUMNS]
+    bands = baseline.select(*by, "avg_freight_bucket", "p0_60d_final", "used_fallback")
     return (
-        _with_value(stats, fallback_values, params)
-        .join(F.broadcast(bands), "avg_freight_bucket")
-        .select(*FEATURE_COLUMNS)
+        _with_value(stats, fallback_values, params, by)
+        .join(F.broadcast(bands), [*by, "avg_freight_bucket"])
+        .select(*carried, *FEATURE_COLUMNS)
     )

@@ -11,11 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainwise.operators import knapsack
+from retainwise.config import DEFAULT_PARAMS, DecisionParams
+from retainwise.operators import allocation as al
+from retainwise.operators import knapsack, replay
+from retainwise.operators import offers as of
+from retainwise.operators.history import PERSON
 from retainwise.plans.decisions import shared_run
+from retainwise.sources.store import stored
 
 
 def optimal_allocation(spark: SparkSession, location: str) -> DataFrame:
     """The mix of offers that earns most within the budget, at most one per anchor."""
     run = shared_run(spark, location)
     return knapsack.optimal_allocation(run.ev, run.best, run.allocation.where(F.col("is_selected")), run.params.budget)
+
+
+def current_decisions(spark: SparkSession, location: str) -> DataFrame:
+    """The stored decision table for every customer as of the latest delivery, one-time buyers included."""
+    run = shared_run(spark, location)
+    features = stored(replay.current_features(run.spine, run.baseline, run.fallback_values, run.params), "current_features")
+    ranked = al.allocation(al.best_offers(of.option_table(features, run.params)), run.params.budget, n_rows=features.count())
+    labels = features.select(PERSON, "customer_type", "churn_flag")
+    decisions = ranked.join(labels, PERSON).select(
+        PERSON, "anchor_date", "customer_type", "churn_flag", "offer_type", "expected_value", "ev_per_cost", "offer_cost", "cumulative_cost", "is_selected"
+    )
+    return stored(decisions, "current_decisions")
+
+
+def backtest(spark: SparkSession, location: str, params: DecisionParams = DEFAULT_PARAMS) -> DataFrame:
+    """The decisions of each past quarter end under `params`, against what customers bought in the days after."""
+    return replay.backtest(shared_run(spark, location, params).spine, params)
+
+
+def decision_backtest(spark: SparkSession, location: str) -> DataFrame:
+    """The standard decisions of each past quarter end, against what customers bought in the 60 days after."""
+    return backtest(spark, location)
