@@ -1,6 +1,6 @@
 """Turn messages that quote each other into conversations without quotes.
 
-A line's quote level is the number of `>` it begins with. Neighbouring lines of
+A line's quote level is the number of `>` it begins with, up to `DEEPEST`. Neighbouring lines of
 one level, up to an empty line, are a passage. Passages are normalised (case,
 white space and punctuation) and hashed, alone and together with what stands at
 the next deeper level, the next two, and so on. The first message that says a
@@ -13,10 +13,11 @@ answers form trees, whose roots name the conversations; a message's depth in its
 tree orders it after what it answers.
 
 Nulls and odd rows: a null or empty message quotes nothing and starts a
-conversation; passages that have fewer than `MIN_CHARACTERS` even with the deeper
-levels link nothing, nor do
-quotes of later messages; a message without a time neither answers nor is answered; rows that repeat an id get the same answer link; an
-empty table gives an empty result.
+conversation. Passages that have fewer than `MIN_CHARACTERS` even with the deeper
+levels link only where a single message says them. Quotes of later messages link
+nothing, and a message without a time neither answers nor is answered. Rows that
+repeat an id count as one message, sent at the first of their times. Lines and
+texts may have any length. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,22 +28,25 @@ from pyspark.sql import functions as F
 from retainwise.llm.text import text_of
 from retainwise.sources.store import stored
 
-QUOTE = r"^(?:\x20{0,3}>)+\x20?"
+QUOTE = r"^[\x20>]*+"
+DEEPEST = 30
 MIN_CHARACTERS = 12
+SPACES = " \t\n\x0b\f\r"
 
 
 def line_level(line: Column) -> Column:
-    return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), r"\x20", ""))
+    return F.least(F.length(F.replace(F.regexp_extract(line, QUOTE, 0), F.lit(" "), F.lit(""))), F.lit(DEEPEST))
 
 
 def with_passages(rows: DataFrame, text: Column) -> DataFrame:
-    """`rows` with the passages of `text` as an array of (level, own, depth, hash).
+    """`rows` with the passages of `text` as an array of (level, own, depth, short, hash).
 
-    `own` is the hash of the passage alone, and `hash` that of the passage with the next `depth` deeper levels.
+    `own` is the hash of the passage alone, and `hash` that of the passage with the next `depth` deeper levels;
+    `short` tells whether these have fewer than MIN_CHARACTERS.
     """
     lines = F.transform(
         F.split(text, r"\r?\n"),
-        lambda x: F.struct(line_level(x).alias("level"), F.regexp_replace(F.lower(F.regexp_replace(x, QUOTE, "")), r"[^\p{L}\p{N}]+", "").alias("words")),
+        lambda x: F.struct(line_level(x).alias("level"), F.regexp_replace(F.lower(x), r"[^\p{L}\p{N}]+", "").alias("words")),
     )
     rows = rows.withColumn("_lines", lines)
     lines = F.col("_lines")
@@ -67,29 +71,39 @@ def with_passages(rows: DataFrame, text: Column) -> DataFrame:
     def keys(x: Column) -> Column:
         beneath = lambda depth: F.slice(F.filter("_levels", lambda y: y["level"] > x["level"]), 1, depth)
         n = lambda depth: F.aggregate(beneath(depth), x["n"], lambda acc, y: acc + y["n"])
-        key = lambda depth: F.when(n(depth) >= MIN_CHARACTERS, F.xxhash64(x["own"], beneath(depth)["own"]))
+        key = lambda depth: F.xxhash64(x["own"], beneath(depth)["own"])
         depths = F.sequence(F.lit(0), F.size(F.filter("_levels", lambda y: y["level"] > x["level"])))
-        return F.transform(depths, lambda depth: F.struct(x["level"].alias("level"), x["own"].alias("own"), depth.alias("depth"), key(depth).alias("hash")))
+        return F.transform(depths, lambda depth: F.struct(
+            x["level"].alias("level"), x["own"].alias("own"), depth.alias("depth"), (n(depth) < MIN_CHARACTERS).alias("short"), key(depth).alias("hash")
+        ))
 
-    found = F.filter(F.flatten(F.transform("_passages", keys)), lambda x: x["hash"].isNotNull())
-    return rows.withColumn("passages", found).drop("_lines", "_begins", "_passages", "_levels")
+    return rows.withColumn("passages", F.flatten(F.transform("_passages", keys))).drop("_lines", "_begins", "_passages", "_levels")
 
 
 def own_text(text: Column) -> Column:
     """The text without its quoted lines and the white space around it."""
     lines = F.filter(F.split(text, r"\r?\n"), lambda x: line_level(x) == 0)
-    return F.regexp_replace(F.array_join(lines, "\n"), r"^\s+|\s+$", "")
+    return F.btrim(F.array_join(lines, "\n"), F.lit(SPACES))
 
 
 def answers(messages: DataFrame) -> DataFrame:
     """(id, parent) of the messages that quote an earlier one; `messages` has id, time and passages."""
     said = messages.select("id", "time", F.explode("passages").alias("passage")).select("id", "time", "passage.*")
-    origins = said.where("level = 0 and time is not null").groupBy("hash").agg(F.min(F.struct("time", "id")).alias("origin"))
-    quoted = said.where("level > 0").distinct().join(origins, "hash").where((F.col("origin.time") < F.col("time")) & (F.col("origin.id") != F.col("id")))
-    nearest = quoted.groupBy("id", "level", "own").agg(F.min(F.struct(-F.col("depth"), "origin"))["origin"].alias("origin"))
-    found = nearest.groupBy("id", "origin").agg(F.min("level").alias("level"), F.count("*").alias("n"))
-    best = found.groupBy("id").agg(F.min(F.struct("level", -F.col("n"), "origin")).alias("best"))
-    return stored(best.select("id", F.col("best.origin.id").alias("parent")), "answers")
+    origins = said.where("level = 0 and time is not null").groupBy("hash", "short")
+    origins = origins.agg(F.min(F.struct("time", "id")).alias("origin"), F.max("id").alias("last"), F.min("id").alias("first"))
+    origins = origins.where("not short or first = last").select("hash", "origin")
+    quoted = said.where("level > 0").drop("short").distinct().join(origins, "hash")
+    quoted = quoted.where((F.col("origin.time") < F.col("time")) & (F.col("origin.id") != F.col("id")))
+    nearest = quoted.groupBy("id", "level", "own").agg(F.min(F.struct(-F.col("depth"), "origin"))["origin"].alias("origin"), F.min("time").alias("time"))
+    found = nearest.groupBy("id", "origin").agg(F.min("level").alias("level"), F.count("*").alias("n"), F.min("time").alias("time"))
+    best = found.groupBy("id").agg(F.min(F.struct("level", -F.col("n"), "origin"))["origin"].alias("origin"), F.min("time").alias("time"))
+    links = best.select("id", "time", F.col("origin.id").alias("parent"), F.col("origin.time").alias("parent_time"))
+    # Ids that repeat with other times count from their first, so that answers never lead in a circle.
+    repeated = messages.groupBy("id").agg(F.min("time").alias("first"), F.max("time").alias("last")).where("first <> last")
+    repeated = stored(repeated.select("id", "first"), "repeated_ids")
+    links = links.join(repeated, "id", "left").withColumn("time", F.coalesce("first", "time")).drop("first")
+    links = links.join(repeated.withColumnRenamed("id", "parent"), "parent", "left").withColumn("parent_time", F.coalesce("first", "parent_time"))
+    return stored(links.where("parent_time < time").select("id", "parent"), "answers")
 
 
 def threads(links: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 from retainwise.llm import quotations
 
 SCHEMA = "message_id int, sent_at int, text string, depth string, root int, level int"
@@ -57,3 +59,40 @@ def test_long_chains_repeated_rows_and_no_rows(spark):
     rows = spark.createDataFrame([(i, i, t, "x", 1, 2) for i, t in [*enumerate(texts[:4]), (2, texts[2])]], SCHEMA)
     assert quotations.conversations(rows).count() == 5
     assert quotations.conversations(rows.limit(0)).count() == 0
+
+
+def test_repeated_ids_never_lead_in_a_circle(spark):
+    # Made-up mail: message 1 is sent again later, with an answer to its own answer.
+    first, second = "Shall we paint the fence in May?", "Let us wait until the rain stops."
+    rows = [(1, 1, first), (2, 2, f"{second}\n> {first}"), (1, 3, f"As you like.\n> {second}"), (3, 4, f"Good.\n> {second}")]
+    got = quotations.conversations(spark.createDataFrame(rows, "message_id int, sent_at int, text string")).collect()
+    assert {(r["message_id"], r["parent_id"], r["conversation_id"]) for r in got} == {(1, None, 1), (2, 1, 1), (3, 2, 1)}
+
+
+def test_short_passages_link_where_one_message_says_them(spark):
+    # Made-up mail.
+    got = linked(spark, ["Lunch?", "Yes.", "Yes.", "At noon.\n> Lunch?", "Fine.\n> Yes."])
+    assert got[3][:3] == (0, 0, 1) and got[4][:3] == (4, None, 0)
+
+
+def test_very_long_lines_and_deep_quotes_end(spark):
+    # Made-up junk: long runs of marks and blanks, and quotes of ever deeper level.
+    n = 1_000_000
+    texts = [">" * n, " " * n + "x" + " " * n + "y", "> " * n + "words at the end of it", "\n".join(">" * i + f" line {i}" for i in range(500)), "a\n" * 20_000]
+    got = linked(spark, texts)
+    assert [got[i][0] for i in range(5)] == list(range(5)) and got[1][3] == "x" + " " * n + "y" and got[0][3] == ""
+
+
+def test_random_threads_are_rebuilt(spark):
+    """Each message answers a random earlier one and quotes it with all that it quotes."""
+    rng = random.Random(11)
+    own = [" ".join(rng.choice("red blue green old new big small cat dog bird house tree".split()) for _ in range(rng.randint(4, 9))) + f" {i}" for i in range(120)]
+    texts, parents = [], []
+    for i, words in enumerate(own):
+        parent = rng.randrange(i) if i and rng.random() < 0.9 else None
+        quote = "" if parent is None else "\n" + "\n".join(f"> {line}" for line in texts[parent].split("\n"))
+        texts.append(words + quote)
+        parents.append(parent)
+    got = linked(spark, texts)
+    assert [got[i][1] for i in range(len(own))] == parents
+    assert [got[i][3] for i in range(len(own))] == own
