@@ -14,7 +14,7 @@ Benchmarks are read in blocks of a bounded number of items, each with an
 automaton of its own, so that none outgrows the memory of the driver or a task.
 
 Nulls and odd rows: texts without words hold nothing, and items without words
-match nothing; items that repeat an id count once; rows of an empty documents
+match nothing; items that repeat an id count once, and those without an id hit words but are not named; rows of an empty documents
 table, or all rows of documents when there are no items, come back as clean.
 """
 
@@ -170,19 +170,19 @@ def hits(texts: pa.Array, automaton: PassageAutomaton) -> tuple[np.ndarray, list
             for i, size, which in automaton.stream(w.hashes[a:b].tolist()):
                 first, last = a + i - size + 1, a + i
                 spans[begin + text].append((first - word, last + 1 - word, int(w.starts[first]) - byte, int(w.ends[last]) - byte))
-                items[begin + text] |= which
+                items[begin + text] |= which - {None}
     return n_words, [merged(x) for x in spans], items
 
 
 def automata(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[tuple[PassageAutomaton, bool]]:
     """An automaton for each block of items, and whether it is the last. Items of one id stay in one block."""
     rows = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.where("item is not null and text is not null")
+    rows = rows.where("text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     for block in range(blocks):
         items: dict[str, list[list[int]]] = {}
-        for row in rows.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).toLocalIterator():
+        for row in rows.where(F.pmod(F.xxhash64(F.coalesce("item", "text")), F.lit(blocks)) == block).toLocalIterator():
             w = wh.words(wh.filled(pa.array([row["text"]])), wh.letters_and_digits())
             items.setdefault(row["item"], []).append(w.hashes.tolist())
         yield PassageAutomaton(items, window), block == blocks - 1

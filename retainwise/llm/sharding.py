@@ -1,7 +1,9 @@
 """Spread documents over shards by a consistent-hash ring with bounded loads.
 
-Each shard stands at many places of a ring of `RING` cells, and a document goes
-to the next shard clockwise from its hashed id. A shard takes documents until it
+Each shard stands at many places of a ring of cells, and a document goes to the
+next shard clockwise from its hashed id. The first place of a shard is its own
+alone; where others meet, one of their shards has the cell. The ring grows with
+the number of shards, so few do. A shard takes documents until it
 holds its share (row counts at most one apart); the others go on clockwise to
 places with room. Who stays and who goes on follows from the counts per cell,
 so the plan is a table of at most a few rows per cell, and documents only need
@@ -20,19 +22,35 @@ from retainwise.llm.text import ring_hash, table, text_of
 from retainwise.sources.store import stored
 
 SHARDS = 16
+#: Cells of the smallest ring, and places of a shard there; more shards have fewer places each.
 RING = 1 << 14
 PLACES = 64
+FEWEST_PLACES = 8
 
+#: An odd number about 0.618 times 2^32: its multiples differ on any ring, and spread evenly.
+SPREAD = 2654435769
 
-def ring_cell(id_: Column) -> Column:
-    return (ring_hash(id_) % RING).cast("int")
+
+def ring_size(shards: int) -> tuple[int, int]:
+    """Cells of the ring, a power of two, and places of each shard."""
+    places = max(FEWEST_PLACES, min(PLACES, (1 << 16) // shards))
+    return max(RING, 1 << (4 * shards * places - 1).bit_length()), places
+
+
+def ring_cell(id_: Column, ring: int = RING) -> Column:
+    return (ring_hash(id_) % ring).cast("int")
 
 
 def ring_owners(spark: SparkSession, shards: int) -> DataFrame:
     """Per cell: the next shard clockwise, and whether the shard stands in this very cell."""
-    places = spark.range(shards * PLACES, numPartitions=1).select(F.floor(F.col("id") / PLACES).cast("int").alias("shard"), "id")
-    places = places.groupBy((ring_hash(F.col("id"), F.lit("place")) % RING).cast("int").alias("cell")).agg(F.min("shard").alias("stands"))
-    cells = spark.range(RING, numPartitions=1).select(F.col("id").cast("int").alias("cell")).join(F.broadcast(places), "cell", "left")
+    size, per_shard = ring_size(shards)
+    places = spark.range(shards * per_shard, numPartitions=1).select(F.floor(F.col("id") / per_shard).cast("int").alias("shard"), F.col("id") % per_shard, "id")
+    places = places.toDF("shard", "nth", "id").withColumn("hash", ring_hash(F.col("shard"), F.col("nth"), F.lit("place")))
+    cell = F.when(F.col("nth") == 0, F.col("shard").cast("long") * SPREAD % size).otherwise(F.col("hash") % size).cast("int")
+    # A shard's first place comes before all others in its cell.
+    first = F.min(F.struct(F.col("nth") > 0, "hash", "shard"))["shard"].alias("stands")
+    places = places.groupBy(cell.alias("cell")).agg(first)
+    cells = spark.range(size, numPartitions=1).select(F.col("id").cast("int").alias("cell")).join(F.broadcast(places), "cell", "left")
     ring = Window.partitionBy(F.lit(0))
     ahead = F.last("stands", ignorenulls=True).over(ring.orderBy(F.col("cell").desc()))
     again = F.min(F.when(F.col("stands").isNotNull(), F.struct("cell", "stands"))).over(ring)["stands"]
@@ -45,6 +63,7 @@ def shard_plan(counts: DataFrame, shards: int) -> DataFrame:
     `counts` has the rows per cell. All tables here have at most a few rows per cell of the ring.
     """
     spark = counts.sparkSession
+    size = ring_size(shards)[0]
     ring = Window.partitionBy(F.lit(0))
     own = Window.partitionBy("shard")
     before = own.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -64,7 +83,7 @@ def shard_plan(counts: DataFrame, shards: int) -> DataFrame:
     # Starting behind the cell with the most room before it, the k-th row that goes on finds the k-th room at or after its cell.
     cells = cells.withColumn("ahead", F.sum(F.col("on") - F.col("room")).over(ring.orderBy("cell")))
     turn = F.min(F.struct("ahead", "cell")).over(ring)["cell"]
-    cells = stored(cells.withColumn("turn", (F.col("cell") - turn - 1 + RING) % RING), "ring_cells")
+    cells = stored(cells.withColumn("turn", (F.col("cell") - turn - 1 + size) % size), "ring_cells")
     running = ring.orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumns({
         "on_from": F.coalesce(F.sum("on").over(running), F.lit(0)), "room_from": F.coalesce(F.sum("room").over(running), F.lit(0)),
@@ -87,7 +106,7 @@ def shard_plan(counts: DataFrame, shards: int) -> DataFrame:
 
 def placed(rows: DataFrame, id_: Column, tie: Column, shards: int = SHARDS) -> DataFrame:
     """`rows` with their shard and slot. `tie` orders rows of equal ids."""
-    rows = rows.withColumns({"_cell": ring_cell(id_), "_id": ring_hash(id_), "_tie": tie})
+    rows = rows.withColumns({"_cell": ring_cell(id_, ring_size(shards)[0]), "_id": ring_hash(id_), "_tie": tie})
     plan = shard_plan(rows.groupBy(F.col("_cell").alias("cell")).agg(F.count("*").alias("n")), shards)
     rank = F.row_number().over(Window.partitionBy("_cell").orderBy("_id", "_tie")) - 1
     rows = rows.withColumn("_rank", rank)

@@ -11,10 +11,10 @@ Each task writes its part under a name of its own and renames it when it is
 whole, so a task that is run again leaves the same files. The folder must be
 mounted at the same path on every machine.
 
-Texts are cut at ASCII white space and before punctuation, and equal pieces are
-encoded once while a task remembers them. This is exact for tokenizers that
-ignore case, drop white space and never join letters with punctuation, such as
-the word-level BPE that is the default.
+Where the tokenizer ignores case, drops white space and never joins letters with
+punctuation, as the word-level BPE does that is the default, texts are cut at ASCII
+white space and before punctuation, and equal pieces are encoded once while a task
+remembers them. Other tokenizers encode whole texts.
 
 Nulls and odd rows: a null or empty text is a document of the end id alone; rows
 without an id come first; rows that repeat an id are ordered by their text; an
@@ -23,6 +23,7 @@ empty table gives no files and an empty result.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -63,6 +64,16 @@ def cut(text: str) -> list[bytes]:
     return MARKS.sub(b" ", raw).split()
 
 
+def ignores_spaces_and_case(tokenizer: dict) -> bool:
+    """Whether the tokenizer lower-cases all text and then encodes runs of letters, and of marks, each on its own without white space."""
+    flat = lambda part, key: [x for own in part[key] for x in flat(own, key)] if key in (part or {}) else [part or {}]
+    lower = any(x.get("type") == "Lowercase" for x in flat(tokenizer.get("normalizer"), "normalizers"))
+    splits = [x for x in flat(tokenizer.get("pre_tokenizer"), "pretokenizers") if x.get("type") == "Split"]
+    return lower and any(
+        x["behavior"] == "Removed" and x["invert"] and x["pattern"].get("Regex", "").endswith(r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+") for x in splits
+    )
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once."""
 
@@ -71,6 +82,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.cut = cut if ignores_spaces_and_case(json.loads(tokenizer_json)) else lambda text: [text.encode()] if text else []
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.forget()
 
@@ -82,7 +94,7 @@ class PieceEncoder:
         """The ids of all texts, each with the end id, and the number of ids of each text."""
         if len(self.number) > REMEMBERED:
             self.forget()
-        pieces = [cut(text) for text in texts]
+        pieces = [self.cut(text) for text in texts]
         new = {p for own in pieces for p in own if p not in self.number}
         if new:
             new_ids = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]

@@ -21,7 +21,7 @@ def by_hand(text, items):
             for j in range(len(own) - size + 1):
                 if own[j] == window[0] and own[j : j + size] == window:
                     hit.update(range(j, j + size))
-                    found.add(str(item))
+                    found |= set() if item is None else {str(item)}
     return len(own), len(hit), sorted(found)
 
 
@@ -40,7 +40,7 @@ def test_hits_equal_a_plain_search(spark, data_dir, name):
 
 def test_short_nested_and_repeated_items(spark, documents, monkeypatch):
     texts = ["a b c a b c a b", "x", "", None, "b c d", "B-C, d!e", "a b " * 30, "é ü a", "c a b c", "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"]
-    items = [(1, "b c"), (2, "a b c a"), (3, "é ü"), (4, ""), (5, None), (6, "a b " * 9), (6, "d e"), (7, " ".join(texts[-1].split()[:13])), (8, "b c")]
+    items = [(1, "b c"), (2, "a b c a"), (3, "é ü"), (4, ""), (5, None), (6, "a b " * 9), (6, "d e"), (7, " ".join(texts[-1].split()[:13])), (8, "b c"), (None, "d e"), (None, "x")]
     docs = documents([(i, t, "s") for i, t in enumerate(texts)])
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     compare(docs, benchmark)

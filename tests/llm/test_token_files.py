@@ -46,3 +46,14 @@ def test_empty_table_and_unmounted_folder(documents, tmp_path):
     assert token_files.read_token_files(parts).count() == 0
     with pytest.raises(ValueError, match="mounted"):
         token_files.write_token_files(documents([]), "s3://bucket/x", PATH)
+
+
+def test_tokenizers_that_heed_case_and_spaces_encode_whole_texts(documents, tmp_path):
+    path = os.path.join(os.path.dirname(PATH), "byte_bpe_50k.json")
+    plain, other = (token_files.PieceEncoder(open(p, encoding="utf-8").read()) for p in (PATH, path))
+    assert plain.cut is token_files.cut and other.cut is not token_files.cut
+    texts = ["Two  Words\n", "", None, "don't", "a  b"]
+    parts = token_files.write_token_files(documents([(i, t, "s") for i, t in enumerate(texts)]), f"{tmp_path}/files", path, end_id=50256)
+    ids = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids + [50256] for t in texts]
+    got = sorted(token_files.read_token_files(parts).collect())
+    assert [(r["n_tokens"], r["ids_crc32"]) for r in got] == [(len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for x in ids]
