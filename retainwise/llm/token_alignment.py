@@ -93,6 +93,16 @@ def counted(group: np.ndarray, ids: np.ndarray, n_groups: int, times: np.ndarray
     return ids[first], n, np.bincount(group[first], minlength=n_groups)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on with as few bytes each as the greatest needs, after a byte that tells how many."""
+    numbers = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    return bytes([numbers.itemsize]) + numbers.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+
+
 def distinct(keys: np.ndarray) -> np.ndarray:
     """The distinct keys in order."""
     keys = np.sort(keys)
@@ -251,9 +261,8 @@ def block_row(own: Aligner, block: int, ids: pa.Array, texts: list[str]) -> pa.R
     held = distinct(np.repeat(doc, word_sizes[word]) * max(len(pairs), 1) + held) % max(len(pairs), 1)
     hashes = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in groups.to_pylist()]
     row = {
-        "block": block, "ids": ids, "totals": totals.tobytes(), "groups_sha256": hashes, "sizes": sizes.tobytes(),
-        "words": words.astype(np.int32).tobytes(), "word_sizes": word_sizes.astype(np.int32).tobytes(),
-        "word_pairs": word_pairs.astype(np.int32).tobytes(), "times": times.astype(np.min_scalar_type(int(times.max(initial=0)))).tobytes(),
+        "block": block, "ids": ids, "totals": packed(totals), "groups_sha256": hashes, "sizes": packed(sizes),
+        "words": packed(words), "word_sizes": packed(word_sizes), "word_pairs": packed(word_pairs), "times": packed(times),
         "pairs": pairs, "holding": np.bincount(held, minlength=len(pairs)).astype(np.int32),
     }
     return pa.RecordBatch.from_arrays([pa.array([row[name]], kind) for name, kind in BLOCK.items()], list(BLOCK))
@@ -263,19 +272,16 @@ def block_row(own: Aligner, block: int, ids: pa.Array, texts: list[str]) -> pa.R
 def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document of the blocks: its totals, and the sums over its links of their pairs' counts."""
     for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-        get = lambda name, kind: np.frombuffer(row.column(name)[0].as_py(), kind)
+        get = lambda name: unpacked(row.column(name)[0].as_py())
         counts, best = (row.column(name).flatten().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("counts", "best"))
-        sizes, word_pairs = get("sizes", np.int64), get("word_pairs", np.int32)
-        # Written with as few bytes as the greatest needs.
-        times = get("times", f"u{len(row.column('times')[0].as_py()) // max(len(word_pairs), 1) or 1}").astype(np.int64)
-        ends = np.cumsum(get("word_sizes", np.int32), dtype=np.int64)
-        doc_ends, words = np.cumsum(sizes), get("words", np.int32)
+        word_pairs, times, words = get("word_pairs"), get("times"), get("words")
+        ends, doc_ends = np.cumsum(get("word_sizes")), np.cumsum(get("sizes"))
         found = []
         for value in (best, counts):
             running = np.concatenate([[0], np.cumsum(times * value[word_pairs])])
             of_word = np.diff(running[ends], prepend=0)
             found.append(np.diff(np.concatenate([[0], np.cumsum(of_word[words])])[doc_ends], prepend=0))
-        totals = get("totals", np.int64).reshape(-1, len(TOTALS)).T
+        totals = get("totals").reshape(-1, len(TOTALS)).T
         columns = [row.column("ids").flatten(), *totals, *found, row.column("groups_sha256").flatten()]
         yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], list(RESULT))
 
