@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from retainwise.config import CUSTOMER_ONE_TIME, CUSTOMER_REPEAT, DEFAULT_PARAMS, DecisionParams
 from retainwise.functions.expressions import exact_mean, freight_band, recency_band
-from retainwise.operators.ranking import asc, running_totals
 
 PERSON = "customer_unique_id"
 
@@ -154,16 +153,25 @@ def spine_base(orders_person: DataFrame, totals: DataFrame, labels: DataFrame) -
     )
 
 
-SPINE_ORDER = (asc("order_date", nulls_last=True), asc("order_id"))
+#: Stands for the day of undated orders: after every date.
+NO_DAY = 2**31 - 1
 
 
-def order_spine(spine: DataFrame, n_rows: int | None = None) -> DataFrame:
+def order_spine(spine: DataFrame) -> DataFrame:
     """The spine with `order_sequence`: 1, 2, ... per person by date (NULLs last), then order id.
 
-    Sequence numbers come from the range-split running count, so a person
-    holding a large share of all orders is spread over many tasks.
+    Orders are numbered within the person's day, and the orders of that person's
+    earlier days are added. The second part has at most one row per person and
+    calendar day, so a person holding a large share of all orders is spread over
+    as many tasks as there are days.
     """
-    ranked = running_totals(spine, SPINE_ORDER, partition_by=(PERSON,), position="order_sequence", n_rows=n_rows)
+    rows = spine.withColumn("_day", F.coalesce(F.unix_date("order_date"), F.lit(NO_DAY)))
+    by_day = Window.partitionBy(PERSON).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(PERSON, "_day").agg(F.count(F.lit(1)).alias("_n")).select(
+        PERSON, "_day", F.coalesce(F.sum("_n").over(by_day), F.lit(0)).alias("_before")
+    )
+    in_day = F.row_number().over(Window.partitionBy(PERSON, "_day").orderBy("order_id"))
+    ranked = rows.withColumn("_in_day", in_day).join(before, [PERSON, "_day"]).withColumn("order_sequence", F.col("_before") + F.col("_in_day"))
     return ranked.select(
         "order_id",
         F.col("order_date").alias("order_delivered_customer_date"),

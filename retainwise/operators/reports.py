@@ -8,14 +8,16 @@ global sort.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainwise.config import FREIGHT_BANDS, UNKNOWN_BAND
-from retainwise.functions.expressions import micro_bin_start, p0_band, ratio
+from retainwise.config import DEFAULT_PARAMS, UNKNOWN_BAND, DecisionParams
+from retainwise.functions.expressions import micro_bin_start, p0_band, ratio, to_micro
 from retainwise.operators.features import KEY
 from retainwise.operators.history import PERSON
-from retainwise.operators.ranking import group_medians
+from retainwise.operators.ranking import asc, group_medians, running_totals
 
 # ---- decision exports -------------------------------------------------------
 
@@ -354,21 +356,43 @@ def offer_mix(mix: DataFrame) -> DataFrame:
     return per.select("offer_type", "n_customers", ratio(F.col("n_customers"), F.sum("n_customers").over(total)).alias("share"))
 
 
-BAND_COLUMNS = (
-    (UNKNOWN_BAND, "band_unknown"),
-    (FREIGHT_BANDS[0], "band_free"),
-    (FREIGHT_BANDS[1], "band_0_10"),
-    (FREIGHT_BANDS[2], "band_10_20"),
-    (FREIGHT_BANDS[3], "band_20_30"),
-    (FREIGHT_BANDS[4], "band_31_50"),
-    (FREIGHT_BANDS[5], "band_51_100"),
-    (FREIGHT_BANDS[6], "band_100_plus"),
-)
+def band_column(label: str) -> str:
+    """Column name of a freight band: 'band_0_10' for '0-10', 'band_100_plus' for '100+'."""
+    return "band_" + re.sub("[^a-z0-9]+", "_", label.lower().replace("+", " plus")).strip("_")
+
+
+def offer_bucket_matrix(mix: DataFrame, params: DecisionParams = DEFAULT_PARAMS) -> DataFrame:
+    """Offer types by freight band; the run's parameters list the bands, so the pivot needs no discovery pass."""
+    bands = list(dict.fromkeys((UNKNOWN_BAND, *params.freight_bands)))
+    pivoted = mix.groupBy("offer_type").pivot("avg_freight_bucket", bands).agg(F.sum("n_customers"))
+    return pivoted.select("offer_type", *[F.col(f"`{b}`").cast("long").alias(band_column(b)) for b in bands])
+
 
+def order_value_calibration(features: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Per tenth of anchors by expected order value: expected against actual value of the orders that followed.
 
-def offer_bucket_matrix(mix: DataFrame) -> DataFrame:
-    """Offer types by freight band; the band list is fixed, so the pivot needs no discovery pass."""
-    pivoted = mix.groupBy("offer_type").pivot("avg_freight_bucket", [b for b, _ in BAND_COLUMNS]).agg(
-        F.sum("n_customers")
+    Anchors are summed per value, to the nearest millionth, before the values are
+    ranked, so equal values share a tenth. A missing value has none below it.
+    """
+    value, came = F.col("expected_order_value_at_anchor"), F.col("repurchased_60d") == 1
+    actual = ratio(F.col("revenue_60d"), F.col("orders_60d"))
+    per_value = features.groupBy(to_micro(value).alias("_value")).agg(
+        F.count(F.lit(1)).alias("n_anchors"),
+        F.sum("used_value_fallback").alias("n_fallback"),
+        F.count_if(came).alias("n_returned"),
+        F.sum(F.when(came, value)).alias("_expected"),
+        F.sum(F.when(came, actual)).alias("_actual"),
+        F.sum(F.when(came, F.abs(value - actual))).alias("_error"),
+    )
+    ranked = running_totals(per_value, (asc("_value"),), {"_so_far": F.col("n_anchors")}, n_rows=n_rows)
+    lower = F.when(F.col("_value").isNull(), 0).otherwise(F.col("_so_far") - F.col("n_anchors"))
+    everyone = features.agg(F.count(F.lit(1)).alias("n")).scalar()
+    sums = ranked.groupBy((1 + F.floor(10 * lower / everyone)).cast("int").alias("tenth")).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("n_anchors", "n_fallback", "n_returned")],
+        *[F.sum(c).alias(c) for c in ("_expected", "_actual", "_error")],
+    )
+    mean = lambda c: ratio(F.col(c), F.col("n_returned"))
+    return sums.select(
+        "tenth", "n_anchors", "n_fallback", "n_returned",
+        mean("_expected").alias("mean_expected"), mean("_actual").alias("mean_actual"), mean("_error").alias("mean_abs_error"),
     )
-    return pivoted.select("offer_type", *[F.col(f"`{b}`").cast("long").alias(name) for b, name in BAND_COLUMNS])

@@ -108,13 +108,9 @@ class DecisionRun:
         """Stored spine base (exact money, no sequence numbers)."""
         return self.store.write("order_spine", hi.spine_base(self.orders_person, self.totals, self.labels))
 
-    @cached_property
-    def spine_rows(self) -> int:
-        return self.spine.count()
-
     @cached_property
     def order_spine(self) -> DataFrame:
-        return hi.order_spine(self.spine, n_rows=self.spine_rows)
+        return hi.order_spine(self.spine)
 
     @cached_property
     def fallback_values(self) -> DataFrame:

@@ -21,11 +21,12 @@ from retainwise.operators import checks as ck
 from retainwise.operators import features as fe
 from retainwise.operators import history as hi
 from retainwise.operators import offers as of
+from retainwise.operators import periods
 from retainwise.operators import reports as rp
 from retainwise.operators import retention as rt
 from retainwise.operators import scenarios as sc
 from retainwise.operators.validation import input_validation as _input_validation
-from retainwise.plans.decisions import DecisionRun, latest_run_id, publish_pointer, shared_run
+from retainwise.plans.decisions import DecisionRun, latest_run_id, output_root, publish_pointer, shared_run
 from retainwise.sources.csv_io import export_csv, read_csv
 from retainwise.sources.raw import load_inputs, read_table
 from retainwise.sources.store import StageStore
@@ -528,12 +529,24 @@ def offer_mix(spark: SparkSession, location: str) -> DataFrame:
 def offer_bucket_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Selected customers by offer type and freight band."""
     run = _run(spark, location)
-    return rp.offer_bucket_matrix(rp.offer_mix_by_bucket(run.allocation, run.features))
+    return rp.offer_bucket_matrix(rp.offer_mix_by_bucket(run.allocation, run.features), run.params)
+
+
+def order_value_calibration(spark: SparkSession, location: str) -> DataFrame:
+    """Expected against actual order values, per tenth of anchors by expected value."""
+    run = _run(spark, location)
+    return rp.order_value_calibration(run.features, n_rows=run.anchor_count)
 
 
 # ---- retention ------------------------------------------------------------------------
 
 
+def buyers_by_period(spark: SparkSession, location: str) -> DataFrame:
+    """Orders, customers and the median order value of every range of months, from stored monthly summaries."""
+    run = _run(spark, location)
+    return periods.buyers_by_period(periods.stored_summaries(run.spine, f"{output_root(spark)}/buyer_months/{run.key}"))
+
+
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """Customers by month of their first order: how many buy in each later month, and for how much."""
     return rt.cohort_retention(_run(spark, location).spine)

@@ -122,6 +122,7 @@ REFERENCE_JOBS: dict[str, str] = {
     "bucket_volume": "st_bucket_volume",
     "offer_mix": "st_offer_mix",
     "offer_bucket_matrix": "st_offer_bucket_matrix",
+    "order_value_calibration": "st_order_value_calibration",
     "lift_grid_checks": "st_lift_grid_checks",
     "probability_checks": "st_probability_checks",
     "ev_checks": "st_ev_checks",

@@ -6,6 +6,7 @@ import pytest
 
 from retainwise.config import DEFAULT_PARAMS
 from retainwise.operators import history as hi
+from retainwise.operators import reports as rp
 
 
 def test_recency_bands_and_churn(spark):
@@ -39,6 +40,17 @@ def test_other_bands(spark):
     assert got == {0.0: "none", 15.0: "low", 15.01: "high"}
 
 
+def test_matrix_has_the_bands_of_the_run(spark):
+    params = DEFAULT_PARAMS.with_(freight_bands=("none", "low", "high 15+"), freight_edges=(15.0,))
+    mix = spark.createDataFrame([("a", "low", 3), ("a", "high 15+", 2), ("b", "Unknown", 1)], "offer_type string, avg_freight_bucket string, n_customers long")
+    got = rp.offer_bucket_matrix(mix, params)
+    assert got.columns == ["offer_type", "band_unknown", "band_none", "band_low", "band_high_15_plus"]
+    assert {tuple(r) for r in got.collect()} == {("a", None, None, 3, 2), ("b", 1, None, None, None)}
+    assert rp.offer_bucket_matrix(mix).columns[1:] == [
+        "band_unknown", "band_free", "band_0_10", "band_10_20", "band_20_30", "band_31_50", "band_51_100", "band_100_plus"
+    ]
+
+
 @pytest.mark.parametrize("changes", [{"freight_edges": (10.0,)}, {"recency_edges": (30, 60, 60, 120)}, {"recency_bands": ("a", "b", "c", "d", "d")}])
 def test_bands_that_do_not_fit_are_refused(changes):
     with pytest.raises(ValueError):
