@@ -28,12 +28,13 @@ BATCH_ID = "batch_id"
 ATTEMPT = "attempt"
 
 
-def append_batch(sink: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each micro-batch attempt to its own new folder of `sink`."""
+def append_batch(sink: str) -> Callable[[DataFrame, int], str]:
+    """A foreachBatch function writing each micro-batch attempt to its own new folder of `sink`, which it returns."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> str:
         path = f"{sink}/{BATCH_ID}={batch_id}/{ATTEMPT}=a{uuid.uuid4().hex[:12]}"
         batch.write.mode("errorifexists").parquet(path)
+        return path
 
     return write
 

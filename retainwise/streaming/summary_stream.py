@@ -8,19 +8,21 @@ a copy can come arbitrarily late) and folds each new order into a summary
 per account (customer_id): order count, first and last delivery date, and
 the set of delivery months.
 
-The stream never touches the account table. Joining every micro-batch to it
-would scan (and, above the broadcast threshold, shuffle) all accounts per
-batch, so a batch would cost the size of the account table, not the size of
-the batch. Instead the person view is rolled up when it is read: the current
-per-account rows join the accounts once and are combined per person. Every
-order belongs to exactly one account, so sums, minima, maxima and the union
-of month sets per person equal the summary over the person's orders. The
-month set per account is bounded by the number of calendar months in the
-data, so state stays small however many orders an account has.
+Each batch then writes the persons it changed. The accounts in the batch name
+them, and the current rows of all their accounts are combined: every order
+belongs to exactly one account, so sums, minima, maxima and the union of month
+sets per person equal the summary over the person's orders. Accounts that the
+account table doesn't hold yet wait in a small table of their own; batches after
+the account's arrival write its person. The month set per account is bounded by
+the number of calendar months in the data, so state stays small however many
+orders an account has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ ACCOUNT_SCHEMA = (
     "customer_id string, num_orders bigint, first_order_date date, "
     "last_order_date date, months array<date>"
 )
+SUMMARY_SCHEMA = (
+    "customer_unique_id string, num_orders bigint, first_order_date date, last_order_date date, active_months bigint"
+)
 COMPACT_EVERY = 64
 
 
@@ -65,11 +70,37 @@ def account_updates(orders: DataFrame, params: DecisionParams = DEFAULT_PARAMS)
     )
 
 
+def persons_table(table: str) -> str:
+    """The table of person rows kept beside the per-account table."""
+    return f"{table.rstrip('/')}-persons"
+
+
+def write_batch(spark: SparkSession, table: str, accounts: DataFrame) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function writing the accounts that a batch changed, then the new rows of their persons."""
+    people = accounts.select(ACCOUNT, PERSON)
+    waiting = f"{table.rstrip('/')}-waiting"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = spark.read.schema(ACCOUNT_SCHEMA).parquet(append_batch(table)(batch, batch_id)).select(ACCOUNT)
+        try:
+            touched = changed.unionByName(spark.read.parquet(waiting).select(ACCOUNT))
+        except AnalysisException:  # no account has had to wait yet
+            touched = changed
+        persons = people.join(touched, ACCOUNT, "left_semi").select(PERSON).distinct()
+        theirs = people.join(persons, PERSON, "left_semi")
+        rows = current_accounts(spark, table).join(theirs.select(ACCOUNT), ACCOUNT, "left_semi")
+        append_batch(persons_table(table))(by_person(rows, theirs), batch_id)
+        append_batch(waiting)(changed.join(people, ACCOUNT, "left_anti"), batch_id)
+
+    return write
+
+
 def run_summary_stream(
     spark: SparkSession,
     orders_folder: str,
     table: str,
     checkpoint: str,
+    accounts: DataFrame,
     *,
     glob: str = "shop_orders*.parquet",
     max_files: int | None = None,
@@ -78,20 +109,22 @@ def run_summary_stream(
 ) -> None:
     """Process every order file not yet seen by `checkpoint`, then stop.
 
-    Every `compact_every` batches the current per-account table is written as
-    a snapshot, so reads of it stay proportional to the table, not its history.
+    Every `compact_every` batches the current tables of accounts and persons are
+    written as snapshots, so reads stay proportional to the table, not its history.
     """
     use_scalable_state_store(spark)
     query = (
         account_updates(order_stream(spark, orders_folder, glob, max_files), params)
         .writeStream.outputMode("update")
-        .foreachBatch(append_batch(table))
+        .foreachBatch(write_batch(spark, table, accounts))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    compact_if_due(spark, table, (ACCOUNT,), ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, last_batch_id(query), compact_every)
+    last = last_batch_id(query)
+    compact_if_due(spark, table, (ACCOUNT,), ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, last, compact_every)
+    compact_if_due(spark, persons_table(table), (PERSON,), SUMMARY_COLUMNS, SUMMARY_SCHEMA, last, compact_every)
 
 
 def current_accounts(spark: SparkSession, table: str) -> DataFrame:
@@ -99,8 +132,13 @@ def current_accounts(spark: SparkSession, table: str) -> DataFrame:
     return latest_rows(spark, table, (ACCOUNT,), ACCOUNT_COLUMNS, ACCOUNT_SCHEMA)
 
 
-def current_summary(spark: SparkSession, table: str, accounts: DataFrame) -> DataFrame:
-    """The per-person summary as of the last completed batch, rolled up from the accounts.
+def current_summary(spark: SparkSession, table: str) -> DataFrame:
+    """The per-person summary as of the last completed batch."""
+    return latest_rows(spark, persons_table(table), (PERSON,), SUMMARY_COLUMNS, SUMMARY_SCHEMA)
+
+
+def by_person(per_account: DataFrame, people: DataFrame) -> DataFrame:
+    """The per-account rows combined per person; `people` has the person of each account.
 
     Each account's month set is exploded, with the account's order count on
     its first month row only, then pre-aggregated per (person, month) and
@@ -109,9 +147,7 @@ def current_summary(spark: SparkSession, table: str, accounts: DataFrame) -> Dat
     side rather than gathered into one task. Accounts without delivered
     orders and orders without an account drop, as in the batch summary.
     """
-    people = accounts.select(ACCOUNT, PERSON)
-    per_account = current_accounts(spark, table).join(people, ACCOUNT)
-    rows = per_account.select(
+    rows = per_account.join(people, ACCOUNT).select(
         PERSON, "num_orders", "first_order_date", "last_order_date", F.posexplode_outer("months").alias("_pos", "month")
     )
     # An account with no dated order has no months and gives one row with a NULL position.
@@ -132,9 +168,9 @@ def current_summary(spark: SparkSession, table: str, accounts: DataFrame) -> Dat
 def customer_summary_stream(spark: SparkSession, location: str) -> DataFrame:
     """Stream the order files at `location` into the summary and return its current state.
 
-    Progress and the change table live under the output root, keyed by the
+    Progress and the change tables live under the output root, keyed by the
     location, so calling this again picks up only files that arrived since.
     """
-    table, checkpoint = stream_folders(output_root(spark), run_key(location, "customer_summary_by_account"))
-    run_summary_stream(spark, location, table, checkpoint)
-    return current_summary(spark, table, read_table(spark, location, "buyer_accounts"))
+    table, checkpoint = stream_folders(output_root(spark), run_key(location, "customer_summary_by_person"))
+    run_summary_stream(spark, location, table, checkpoint, read_table(spark, location, "buyer_accounts"))
+    return current_summary(spark, table)

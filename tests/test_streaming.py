@@ -59,23 +59,41 @@ def test_summary_stream_with_restarts_copies_and_late_rows(spark, data_dir, land
 
     deliver(files[0], "shop_orders-a.parquet")
     deliver(files[1], "shop_orders-b.parquet")
-    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, max_files=1)
-    first = ss.current_summary(spark, table, accounts).count()
+    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, accounts, max_files=1)
+    first = ss.current_summary(spark, table).count()
     assert first > 0
     # A stop, then more files including a copy of the first one.
     deliver(files[2], "shop_orders-c.parquet")
     deliver(files[0], "shop_orders-d.parquet")
     deliver(files[3], "shop_orders-e.parquet")
-    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, max_files=2)
+    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, accounts, max_files=2)
     # A restart with nothing new changes nothing.
-    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint)
-    got = ss.current_summary(spark, table, accounts)
+    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, accounts)
+    got = ss.current_summary(spark, table)
     want = _batch_summary(spark, source)
     assert got.columns == want.columns
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
     assert spark.read.parquet(table).select("batch_id").distinct().count() >= 3
 
 
+def test_persons_are_written_after_each_batch(spark, data_dir, landing):
+    source = f"{data_dir}/sf0.001"
+    os.makedirs(f"{landing}/staging")
+    os.makedirs(f"{landing}/inbox")
+    files = _split_into(f"{source}/shop_orders.parquet", f"{landing}/staging", "shop_orders", 3, shuffle_seed=3)
+    every = read_table(spark, source, "buyer_accounts")
+    # A third of the accounts arrive after the first two batches.
+    early = every.where(F.pmod(F.xxhash64("customer_id"), F.lit(3)) != 0)
+    table, checkpoint = f"{landing}/table", f"{landing}/checkpoint"
+    for i, (path, accounts) in enumerate(zip(files, (early, early, every))):
+        os.link(path, f"{landing}/inbox/shop_orders-{i}.parquet")
+        ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, accounts)
+        orders = read_table_like(spark.read.parquet(f"{landing}/inbox/*.parquet"), read_table(spark, source, "shop_orders"))
+        want = hi.customer_order_summary(hi.orders_with_person(hi.delivered_keys(orders, DEFAULT_PARAMS), accounts))
+        got = ss.current_summary(spark, table)
+        assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
 def test_totals_stream_counts_repeated_lines(spark, data_dir, landing):
     source = f"{data_dir}/sf0.001"
     os.makedirs(f"{landing}/staging")
@@ -118,14 +136,14 @@ def test_snapshots_keep_the_current_table_and_prune_old_batches(spark, data_dir,
     for i, path in enumerate(files[:3]):
         os.link(path, f"{landing}/inbox/shop_orders-{i}.parquet")
     # One file per batch, a snapshot after every second batch.
-    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, max_files=1, compact_every=2)
+    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, accounts, max_files=1, compact_every=2)
     first = cl.latest_snapshot(spark, table)
     assert first is not None and first[0] == 2
     for i, path in enumerate(files[3:], start=3):
         os.link(path, f"{landing}/inbox/shop_orders-{i}.parquet")
-    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, max_files=1, compact_every=2)
+    ss.run_summary_stream(spark, f"{landing}/inbox", table, checkpoint, accounts, max_files=1, compact_every=2)
     assert cl.latest_snapshot(spark, table)[0] == 4
-    got = ss.current_summary(spark, table, accounts)
+    got = ss.current_summary(spark, table)
     want = _batch_summary(spark, source)
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
     # The per-account table read from the snapshot equals the one read from every batch.
