@@ -132,6 +132,7 @@ REFERENCE_JOBS: dict[str, str] = {
     "decisions_csv_roundtrip": "st_budget_decisions",
     "customer_summary_stream": "st_customer_order_summary",
     "order_totals_stream": "st_order_totals",
+    "silent_customers_stream": "st_silences",
 }
 
 # Jobs that run the stage with other parameters than the defaults.

@@ -75,21 +75,31 @@ def persons_table(table: str) -> str:
     return f"{table.rstrip('/')}-persons"
 
 
-def write_batch(spark: SparkSession, table: str, accounts: DataFrame) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing the accounts that a batch changed, then the new rows of their persons."""
+def write_batch(
+    spark: SparkSession,
+    table: str,
+    accounts: DataFrame,
+    columns: tuple[str, ...],
+    schema: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function writing the accounts that a batch changed, then the new rows of their persons.
+
+    `combine` makes the persons' rows from those of their accounts, given the person of each account.
+    """
     people = accounts.select(ACCOUNT, PERSON)
     waiting = f"{table.rstrip('/')}-waiting"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = spark.read.schema(ACCOUNT_SCHEMA).parquet(append_batch(table)(batch, batch_id)).select(ACCOUNT)
+        changed = spark.read.schema(schema).parquet(append_batch(table)(batch, batch_id)).select(ACCOUNT)
         try:
             touched = changed.unionByName(spark.read.parquet(waiting).select(ACCOUNT))
         except AnalysisException:  # no account has had to wait yet
             touched = changed
         persons = people.join(touched, ACCOUNT, "left_semi").select(PERSON).distinct()
         theirs = people.join(persons, PERSON, "left_semi")
-        rows = current_accounts(spark, table).join(theirs.select(ACCOUNT), ACCOUNT, "left_semi")
-        append_batch(persons_table(table))(by_person(rows, theirs), batch_id)
+        rows = latest_rows(spark, table, (ACCOUNT,), columns, schema).join(theirs.select(ACCOUNT), ACCOUNT, "left_semi")
+        append_batch(persons_table(table))(combine(rows, theirs), batch_id)
         append_batch(waiting)(changed.join(people, ACCOUNT, "left_anti"), batch_id)
 
     return write
@@ -116,7 +126,7 @@ def run_summary_stream(
     query = (
         account_updates(order_stream(spark, orders_folder, glob, max_files), params)
         .writeStream.outputMode("update")
-        .foreachBatch(write_batch(spark, table, accounts))
+        .foreachBatch(write_batch(spark, table, accounts, ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, by_person))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
