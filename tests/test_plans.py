@@ -25,6 +25,8 @@ ALL_JOBS = sorted(
         "learned_probability_quality",
         "learned_probability_calibration",
         "learned_vs_band_selection",
+        "learned_order_value",
+        "learned_order_value_quality",
         "selection_medians_approx",
         "population_counts_approx",
     }
