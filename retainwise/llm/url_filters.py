@@ -2,7 +2,8 @@
 
 A rule names a host with its subdomains and the start of a path; the longest
 that fits a URL decides. All other URLs are judged by templates. Each host has a
-tree of path segments in which numbers and rare segments are wildcards. Branches
+tree of path segments in which numbers and rare segments are wildcards. Its last
+level holds all that is left of a longer path, so every segment counts. Branches
 whose judged URLs are blocked at rates that don't differ significantly become
 one. A template's share of blocked URLs is smoothed towards that of the same
 template on all hosts, and this towards the overall share; a template is
@@ -34,7 +35,7 @@ RULES = {
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
-#: Levels of the template tree; all below is one wildcard.
+#: Levels of the template tree with one segment each; the level below has the rest of the path.
 DEPTH = 4
 MIN_PAGES = 5
 PRIOR_WEIGHT = 5.0
@@ -60,10 +61,9 @@ def rule_of(rules: Mapping[str, bool]) -> Column:
 
 
 def path_shape(path: Column) -> Column:
-    """The first segments of a path, with a wildcard for each that has a digit and one for all further."""
+    """The segments of a path, with a wildcard for each that has a digit."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    shape = F.transform(F.slice(segments, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
-    return F.when(F.size(segments) > DEPTH, F.array_append(shape, F.lit("**"))).otherwise(shape)
+    return F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
 
 
 def starred(template: Column, level: int) -> Column:
@@ -77,16 +77,32 @@ def with_sums(shapes: DataFrame, *keys: str) -> DataFrame:
     return shapes.join(sums, list(keys))
 
 
+def with_first_templates(shapes: DataFrame) -> DataFrame:
+    """`shapes` with a template of at most one level more than DEPTH.
+
+    In the rest of a long path, segments that few pages of the host have at their place are wildcards.
+    """
+    rest = F.slice("shape", DEPTH + 1, F.size("shape"))
+    parts = shapes.where(F.size("shape") > DEPTH).select("*", F.posexplode(rest).alias("place", "segment"))
+    parts = with_sums(parts, "host", "place", "segment")
+    kept = F.when(F.col("all_pages") >= MIN_PAGES, F.col("segment")).otherwise("*")
+    ends = parts.groupBy("host", "shape").agg(F.sort_array(F.collect_list(F.struct("place", kept.alias("segment")))).alias("rest"))
+    ends = ends.select("host", "shape", F.array_join("rest.segment", "/").alias("rest"))
+    long = F.array_append(F.slice("shape", 1, DEPTH), F.col("rest"))
+    template = F.when(F.col("rest").isNotNull(), long).otherwise(F.col("shape"))
+    return shapes.join(ends, ["host", "shape"], "left").withColumn("template", template).drop("rest")
+
+
 def templates(shapes: DataFrame) -> DataFrame:
     """The template of each (host, shape); `shapes` counts its pages, judged pages and blocked pages."""
-    shapes = shapes.withColumn("template", F.col("shape"))
-    for level in range(DEPTH):  # from the root: segments that few pages of their branch have
+    shapes = with_first_templates(shapes)
+    for level in range(DEPTH + 1):  # from the root: segments that few pages of their branch have
         shapes = with_sums(shapes.withColumn("branch", F.slice("template", 1, level + 1)), "host", "branch")
         rare = (F.col("all_pages") < MIN_PAGES) & (F.size("template") > level)
         shapes = shapes.withColumn("template", F.when(rare, starred(F.col("template"), level)).otherwise(F.col("template")))
         shapes = shapes.select("host", "shape", "template", "pages", "judged", "blocked")
     shapes = stored(shapes, "url_templates")
-    for level in reversed(range(DEPTH)):  # from the leaves: branches that are blocked at like rates
+    for level in reversed(range(DEPTH + 1)):  # from the leaves: branches that are blocked at like rates
         own = with_sums(shapes, "host", "template").select(
             *shapes.columns, F.col("all_judged").alias("own_judged"), F.col("all_blocked").alias("own_blocked")
         )

@@ -34,12 +34,23 @@ def test_odd_urls_and_clashing_columns(spark):
     compare(pages.limit(0))
 
 
-def test_templates_learn_from_judged_pages(spark):
-    # Made-up site: its shop pages are blocked under three names, its news pages aren't.
-    rules = {"a.org/shop/": True, "a.org/sale/": True, "a.org/news/": False}
-    urls = [f"http://a.org/{s}/{i}/view" for s in ("shop", "sale", "news") for i in range(60)]
-    more = ["http://b.org/shop/1/view", "http://b.org/news/1/view", "http://b.org/talk/1/view"]
+@pytest.mark.parametrize("above", ["", "en/eu/web/main/", "en/eu/web/main/v/all/x/y/z/"])
+def test_templates_learn_from_judged_pages(spark, above):
+    # Made-up site: its shop pages are blocked under two names, its news pages aren't.
+    rules = {f"a.org/{above}shop/": True, f"a.org/{above}sale/": True, f"a.org/{above}news/": False}
+    urls = [f"http://a.org/{above}{s}/{i}/view" for s in ("shop", "sale", "news") for i in range(60)]
+    more = [f"http://b.org/{above}{s}/1/view" for s in ("shop", "news", "talk")]
     urls += [u.replace("/1/", f"/{i}/") for u in more for i in range(9)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
     got = {urls[r["page_id"]]: r["verdict"] for r in url_filters.judged_urls(pages, rules).collect()}
     assert [got[u] for u in more] == ["block", "allow", "allow"]
+
+
+def test_rare_names_in_long_paths_are_wildcards(spark):
+    # Made-up site: every shop page stands below another customer's name, six levels deep.
+    names = ["".join(chr(97 + (i // 26**k) % 26) for k in range(3)) for i in range(80)]
+    urls = [f"http://a.org/a/b/c/d/e/{n}/{kind}" for n in names for kind in ("shop", "news")]
+    rules = {f"a.org/a/b/c/d/e/{n}/{kind}": kind == "shop" for n in names[:60] for kind in ("shop", "news")}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {urls[r["page_id"]]: r["verdict"] for r in url_filters.judged_urls(pages, rules).collect()}
+    assert all(v == ("block" if u.endswith("shop") else "allow") for u, v in got.items())
