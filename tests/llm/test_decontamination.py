@@ -47,6 +47,7 @@ def test_short_nested_and_repeated_items(spark, documents, monkeypatch):
     compare(docs, benchmark.where("item_id > 5"))
     compare(docs, spark.createDataFrame([(1, "x"), (2, "a")], "item_id int, text string"))
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 20)
+    monkeypatch.setattr(decontamination, "RUN_WORDS", 50)
     compare(docs, benchmark)
 
 
