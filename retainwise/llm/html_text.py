@@ -28,6 +28,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from math import isqrt
 
 import pyarrow as pa
 import xxhash
@@ -82,9 +83,6 @@ SAME_PAGES = 3
 DEEPEST = 150
 DEEPEST_MARKED = 220
 
-#: Pairs of nodes up to which two sequences are aligned at best; longer ones meet at the next name in common.
-MOST_PAIRS = 250_000
-
 
 def element_name(tag: str, attributes: str) -> str:
     """The tag, with one mark if the element seems to stand around the main text, and two for reader comments.
@@ -240,44 +238,52 @@ def aligned(a: list, b: list) -> list:
     return folded([*begin, *middle(a[head : len(a) - tail], b[head : len(b) - tail]), *end])
 
 
+def common_rows(nodes: list, places: dict[str, int], last: int, every: int) -> list[int]:
+    """One row of bits for each place in `nodes` and one for their end: how much what follows has in common with another sequence.
+
+    A row has a bit for each node of the other sequence, the last node's first. The zeros among its lowest k bits are
+    as many as the nodes that can meet the last k. `places` has the bits of each name, `last` is the row for the end
+    of `nodes`, and `every` has all bits.
+    """
+    rows = [last]
+    for node in reversed(nodes):
+        row = rows[-1]
+        met = row & places.get(node[0], 0)
+        rows.append((row + met | row - met) & every)
+    return rows[::-1]
+
+
 def middle(a: list, b: list) -> list:
-    """One sequence for two that differ at both ends."""
-    if len(a) * len(b) > MOST_PAIRS:
-        return met_early(a, b)
-    common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in reversed(range(len(a))):
-        for j in reversed(range(len(b))):
-            common[i][j] = common[i + 1][j + 1] + 1 if a[i][0] == b[j][0] else max(common[i + 1][j], common[i][j + 1])
-    out, i, j = [], 0, 0
-    while i < len(a) or j < len(b):
-        if i < len(a) and j < len(b) and a[i][0] == b[j][0]:
+    """One sequence for two that differ at both ends, in which as many nodes as possible meet."""
+    places: dict[str, int] = {}
+    for k, node in enumerate(reversed(b)):
+        places[node[0]] = places.get(node[0], 0) | 1 << k
+    every = (1 << len(b)) - 1
+    # Long sequences have too many rows to keep: some stay, and those between are made again on the way.
+    step = isqrt(len(a)) + 1
+    kept = {len(a): every}
+    for begin in reversed(range(0, len(a), step)):
+        end = min(begin + step, len(a))
+        kept[begin] = common_rows(a[begin:end], places, kept[end], every)[0]
+    out, i, j, begin, end, rest = [], 0, 0, 0, 0, every
+    while i < len(a) and j < len(b):
+        if i == end:
+            begin, end = i, min(i + step, len(a))
+            rows = common_rows(a[begin:end], places, kept[end], every)
+        if a[i][0] == b[j][0]:
             out.append(joined(a[i], b[j]))
-            i, j = i + 1, j + 1
+            i, j, rest = i + 1, j + 1, rest >> 1
+        elif (rows[i + 1 - begin] & rest).bit_count() <= (rows[i - begin] & rest >> 1).bit_count() + 1:
+            out.append(optional(a[i]))
+            i += 1
         else:
-            from_a = j == len(b) or i < len(a) and common[i + 1][j] >= common[i][j + 1]
-            x = a[i] if from_a else b[j]
-            out.append([x[0], times(x[1], "?"), *x[2:]])
-            i, j = i + from_a, j + (not from_a)
-    return out
+            out.append(optional(b[j]))
+            j, rest = j + 1, rest >> 1
+    return out + [optional(x) for x in a[i:] + b[j:]]
 
 
-def met_early(a: list, b: list) -> list:
-    """One sequence for two long ones: each node of `b` meets the next of its name in `a`."""
-    places: dict[str, list[int]] = {}
-    for i in reversed(range(len(a))):
-        places.setdefault(a[i][0], []).append(i)
-    out, at = [], 0
-    for node in b:
-        own = places.get(node[0], [])
-        while own and own[-1] < at:
-            own.pop()
-        # A far partner would leave too many nodes of `a` without one.
-        if own and own[-1] - at < 10:
-            out += [[x[0], times(x[1], "?"), *x[2:]] for x in a[at : own[-1]]] + [joined(a[own[-1]], node)]
-            at = own[-1] + 1
-        else:
-            out.append([node[0], times(node[1], "?"), *node[2:]])
-    return out + [[x[0], times(x[1], "?"), *x[2:]] for x in a[at:]]
+def optional(node: list) -> list:
+    return [node[0], times(node[1], "?"), *node[2:]]
 
 
 def folded(nodes: list) -> list:

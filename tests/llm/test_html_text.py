@@ -131,3 +131,11 @@ def test_pages_of_many_blocks_align_in_time():
     wrapper = html_text.joined(*map(html_text.wrapper_of, trees))
     assert html_text.main_text(trees[0], wrapper).count("\n\n") == 19_999
     assert time.process_time() - start < 30
+
+
+@pytest.mark.parametrize("n", [2, 400])
+def test_long_pages_align_as_short_ones(spark, n):
+    story = "<p>Story {i}</p><table><td>Row {i}</table>" * n
+    pages = ["<dl><dd>{i}</dl><ol><li>{i}</ol>" * 8 * i + "<h4>Weekly letter</h4>" + story + "<pre>End {i}</pre>" * (i % 2) for i in range(4)]
+    got = texts(spark, [(f"http://e.org/{i}", page.format(i=i)) for i, page in enumerate(pages)])
+    assert got == ["\n\n".join([str(i)] * 16 * i + [f"Story {i}", f"Row {i}"] * n + [f"End {i}"] * (i % 2)) for i in range(4)]
