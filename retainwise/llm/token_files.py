@@ -28,7 +28,9 @@ import os
 import re
 import uuid
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count, islice
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -87,7 +89,8 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        # A new piece gets the next number when it is looked up.
+        self.number: defaultdict[bytes, int] = defaultdict(count().__next__)
         self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,15 +98,13 @@ class PieceEncoder:
         if len(self.number) > REMEMBERED:
             self.forget()
         pieces = [self.cut(text) for text in texts]
-        new = {p for own in pieces for p in own if p not in self.number}
-        if new:
+        known = len(self.number)
+        which = np.fromiter(map(self.number.__getitem__, chain.from_iterable(pieces)), np.int64)
+        if new := [*islice(reversed(self.number), len(self.number) - known)][::-1]:
             new_ids = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             ends = self.begins[-1] + np.cumsum([len(x) for x in new_ids])
             self.begins = np.concatenate([self.begins, ends])
             self.ids = np.concatenate([self.ids, np.array([i for x in new_ids for i in x], np.uint32)])
-        number = self.number
-        which = np.array([number[p] for own in pieces for p in own], np.int64)
         sizes = self.begins[which + 1] - self.begins[which]
         ends = np.cumsum(sizes)
         # Position k of the output lies as far into its piece's ids as it lies behind the piece's begin in the output.

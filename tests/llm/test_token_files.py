@@ -57,3 +57,20 @@ def test_tokenizers_that_heed_case_and_spaces_encode_whole_texts(documents, tmp_
     ids = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids + [50256] for t in texts]
     got = sorted(token_files.read_token_files(parts).collect())
     assert [(r["n_tokens"], r["ids_crc32"]) for r in got] == [(len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for x in ids]
+
+
+def test_known_pieces_are_looked_up_once():
+    looked_up = []
+
+    class Piece(bytes):
+        def __hash__(self):
+            looked_up.append(self)
+            return super().__hash__()
+
+    with open(PATH, encoding="utf-8") as f:
+        encoder = token_files.PieceEncoder(f.read())
+    encoder.cut = lambda text: [Piece(x) for x in token_files.cut(text)]
+    first = encoder.encode(["one two one"], 1)[0]
+    looked_up.clear()
+    assert encoder.encode(["one two one"], 1)[0].tolist() == first.tolist()
+    assert looked_up == [b"one", b"two", b"one"]
