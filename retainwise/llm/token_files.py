@@ -13,8 +13,9 @@ mounted at the same path on every machine.
 
 Where the tokenizer ignores case, drops white space and never joins letters with
 punctuation, as the word-level BPE does that is the default, texts are cut at ASCII
-white space and before punctuation, and equal pieces are encoded once while a task
-remembers them. Other tokenizers encode whole texts.
+white space, and each distinct word of some thousand texts is handled once. Words are
+cut before punctuation, and equal pieces are encoded once while a task remembers them.
+Other tokenizers encode whole texts.
 
 Nulls and odd rows: a null or empty text is a document of the end id alone; rows
 without an id come first; rows that repeat an id are ordered by their text; an
@@ -29,13 +30,14 @@ import re
 import uuid
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, count, islice
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,7 +57,8 @@ PARTS = "part int, path string, documents long, tokens long, width int"
 
 ONE_SPACE = bytes(0x20 if i in range(0x09, 0x0E) else i for i in range(256))
 LOWER_CASE = ONE_SPACE.lower()
-MARKS = re.compile(rb"(?<=[a-z0-9])(?=[.,!?;:])")
+LETTER, MARK = "[A-Za-z0-9]", "[.,!?;:]"
+MARKS = re.compile(f"(?<={LETTER})(?={MARK})".encode())
 
 
 def cut(text: str) -> list[bytes]:
@@ -76,6 +79,24 @@ def ignores_spaces_and_case(tokenizer: dict) -> bool:
     )
 
 
+def strung(ids: np.ndarray, begins: np.ndarray, which: np.ndarray, step: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the items `which` one after the other, and where each begins and the last ends; item i has ids[begins[i] : begins[i + 1]]."""
+    begin, sizes = begins[which], np.diff(begins)[which]
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    out = np.empty(at[-1], ids.dtype)
+    # In steps, so that the positions stay in the processor's cache.
+    for i in range(0, len(which), step):
+        a, b = at[i], at[min(i + step, len(which))]
+        # Position k of the output lies as far into its item's ids as it lies behind the item's begin in the output.
+        out[a:b] = ids[np.repeat(begin[i : i + step] - at[:-1][i : i + step], sizes[i : i + step]) + np.arange(a, b)]
+    return out, at
+
+
+def ended(ids: np.ndarray, at: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids with the end id after each text, and the number of ids of each text; text i has ids[at[i] : at[i + 1]]."""
+    return np.insert(ids, at[1:], end_id), np.diff(at) + 1
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once."""
 
@@ -84,7 +105,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.cut = cut if ignores_spaces_and_case(json.loads(tokenizer_json)) else lambda text: [text.encode()] if text else []
+        self.by_word = ignores_spaces_and_case(json.loads(tokenizer_json))
+        self.cut = cut if self.by_word else lambda text: [text.encode()] if text else []
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.forget()
 
@@ -93,24 +115,37 @@ class PieceEncoder:
         self.number: defaultdict[bytes, int] = defaultdict(count().__next__)
         self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each with the end id, and the number of ids of each text."""
+    def ids_of(self, pieces: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and where each piece begins and the last ends."""
         if len(self.number) > REMEMBERED:
             self.forget()
-        pieces = [self.cut(text) for text in texts]
         known = len(self.number)
-        which = np.fromiter(map(self.number.__getitem__, chain.from_iterable(pieces)), np.int64)
+        which = np.fromiter(map(self.number.__getitem__, pieces), np.int64)
         if new := [*islice(reversed(self.number), len(self.number) - known)][::-1]:
             new_ids = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
             ends = self.begins[-1] + np.cumsum([len(x) for x in new_ids])
             self.begins = np.concatenate([self.begins, ends])
             self.ids = np.concatenate([self.ids, np.array([i for x in new_ids for i in x], np.uint32)])
-        sizes = self.begins[which + 1] - self.begins[which]
-        ends = np.cumsum(sizes)
-        # Position k of the output lies as far into its piece's ids as it lies behind the piece's begin in the output.
-        ids = self.ids[np.repeat(self.begins[which] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        last = np.concatenate([[0], ends])[np.cumsum([len(own) for own in pieces])]
-        return np.insert(ids, last, end_id), np.diff(last, prepend=0) + 1
+        return strung(self.ids, self.begins, which)
+
+    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end id, and the number of ids of each text."""
+        pieces = [self.cut(text) for text in texts]
+        ids, at = self.ids_of(chain.from_iterable(pieces))
+        return ended(ids, at[np.cumsum([0, *map(len, pieces)])], end_id)
+
+    def encode_column(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a column of texts, of which each distinct word is cut and looked up once."""
+        if not self.by_word:
+            return self.encode(texts.to_pylist(), end_id)
+        words = pc.ascii_split_whitespace(texts)
+        distinct = words.flatten().dictionary_encode()
+        own = distinct.dictionary
+        ids, at = self.ids_of(self.cut(" ".join(own.to_numpy(zero_copy_only=False))))
+        # White space at either end of a text gives an empty word, which has no piece.
+        pieces = np.where(pc.binary_length(own).to_numpy(), pc.count_substring_regex(own, LETTER + MARK).to_numpy() + 1, 0)
+        ids, at = strung(ids, at[np.concatenate([[0], np.cumsum(pieces)])], distinct.indices.to_numpy())
+        return ended(ids, at[words.offsets.to_numpy()], end_id)
 
 
 _encoders: dict[int, PieceEncoder] = {}
@@ -133,16 +168,15 @@ def mounted(folder: str) -> Path:
     return Path(unquote(url.path))
 
 
-def in_steps(texts: list[str], most: int = 1 << 22) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about `most` characters at once."""
-    begin = held = 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > most:
-            yield begin, i
-            begin, held = i, 0
-        held += len(text)
-    if texts:
-        yield begin, len(texts)
+def in_steps(texts: pa.Array, most: int = 1 << 22) -> Iterator[pa.Array]:
+    """The texts in runs of about `most` bytes."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    begin = 0
+    while begin < len(texts):
+        held = ends[begin - 1] if begin else 0
+        end = max(int(np.searchsorted(ends, held + most, "right")), begin + 1)
+        yield texts[begin:end]
+        begin = end
 
 
 def write_token_files(
@@ -166,9 +200,8 @@ def write_token_files(
                 os.makedirs(target, exist_ok=True)
                 files = {kind: open(name, "wb") for kind, name in own.items()}
                 files["idx"].write(np.zeros(1, "<u8").tobytes())
-            texts = batch.column("text").to_pylist()
-            for a, b in in_steps(texts):
-                ids, sizes = encode.encode(texts[a:b], end_id)
+            for texts in in_steps(batch.column("text")):
+                ids, sizes = encode.encode_column(texts, end_id)
                 files["bin"].write(ids.astype(f"<u{encode.width}").tobytes())
                 files["idx"].write((tokens + np.cumsum(sizes)).astype("<u8").tobytes())
                 tokens += len(ids)

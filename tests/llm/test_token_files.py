@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -74,3 +75,21 @@ def test_known_pieces_are_looked_up_once():
     looked_up.clear()
     assert encoder.encode(["one two one"], 1)[0].tolist() == first.tolist()
     assert looked_up == [b"one", b"two", b"one"]
+
+
+def test_distinct_words_of_a_column_are_looked_up_once():
+    looked_up = []
+
+    class Piece(bytes):
+        def __hash__(self):
+            looked_up.append(self)
+            return super().__hash__()
+
+    with open(PATH, encoding="utf-8") as f:
+        encoder = token_files.PieceEncoder(f.read())
+    texts = ["one Two. one", "", " one\n Two. three,x"]
+    ids, sizes = encoder.encode(texts, 1)
+    encoder.cut = lambda text: [Piece(x) for x in token_files.cut(text)]
+    got = encoder.encode_column(pa.array(texts), 1)
+    assert (got[0].tolist(), got[1].tolist()) == (ids.tolist(), sizes.tolist())
+    assert looked_up == [b"one", b"two", b".", b"three", b",x"]
